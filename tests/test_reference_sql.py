@@ -6,7 +6,11 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import reference_sql, reference_sql_names
+from tessera.plans import aid_reports as AR
+from tessera.plans import catalog as C
 from tessera.plans import districts as D
+from tessera.plans import orders as O
+from tessera.plans import reports as R
 
 from conftest import assert_same_rows, duck
 
@@ -22,6 +26,24 @@ JOBS = {
     "hospital_rollup": D.hospital_rollup,
     "facility_district_codes": D.facility_district_codes,
     "price_change_table": D.price_change_table,
+    "processed_orders": O.processed_orders,
+    "final_orders": O.final_orders,
+    "product_mean_prices": O.product_mean_prices,
+    "order_price_describe": O.order_price_describe,
+    "top_priced_orders": O.top_priced_orders,
+    "returned_orders_report": R.returned_orders_report,
+    "payment_method_status": R.payment_method_status,
+    "bridge_counts": R.bridge_counts,
+    "break_even_ratio": R.break_even_ratio,
+    "word_frequency": R.word_frequency,
+    "course_language_stats": C.course_language_stats,
+    "course_language_having": C.course_language_having,
+    "course_title_patterns": C.course_title_patterns,
+    "course_rows_by_position": C.course_rows_by_position,
+    "aid_city_counts": AR.aid_city_counts,
+    "aid_city_sizes": AR.aid_city_sizes,
+    "aid_first_seen_cities": AR.aid_first_seen_cities,
+    "need_group_totals": AR.need_group_totals,
 }
 
 
