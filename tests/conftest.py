@@ -63,6 +63,9 @@ def _norm(v, digits):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
+    import numpy as _np
+    if isinstance(v, _np.ndarray):
+        return tuple(_norm(x, digits) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
         try:
             return _norm(v.item(), digits)

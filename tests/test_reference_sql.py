@@ -10,6 +10,7 @@ from tessera.plans import aid_reports as AR
 from tessera.plans import catalog as C
 from tessera.plans import districts as D
 from tessera.plans import orders as O
+from tessera.plans import recommend as REC
 from tessera.plans import reports as R
 
 from conftest import assert_same_rows, duck
@@ -44,6 +45,11 @@ JOBS = {
     "aid_city_sizes": AR.aid_city_sizes,
     "aid_first_seen_cities": AR.aid_first_seen_cities,
     "need_group_totals": AR.need_group_totals,
+    "cosine_top_k": REC.cosine_top_k,
+    "profile_recommendations": REC.profile_recommendations,
+    "skill_gap_courses": REC.skill_gap_courses,
+    "skill_gap_courses_filtered": REC.skill_gap_courses_filtered,
+    "employee_languages_normalize": REC.employee_languages_normalize,
 }
 
 
