@@ -62,3 +62,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         value = fallback
     return value
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` below the checkpoint root.
+
+    Local sessions without a configured checkpoint folder get one under the
+    system temporary folder; a cluster session must name a shared folder in
+    ``spark.checkpoint.dir``.
+    """
+    import tempfile
+    import uuid
+
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = ensure_checkpoint_dir(spark, os.path.join(tempfile.gettempdir(), "tessera-checkpoints"))
+    return f"{value.rstrip('/')}/{job}/{uuid.uuid4().hex}"
