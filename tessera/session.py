@@ -74,9 +74,19 @@ def job_folder(spark: SparkSession, job: str) -> str:
     import tempfile
     import uuid
 
+    value = session_checkpoint_dir(spark)
+    return f"{value.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+
+
+def session_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session (see :func:`job_folder`)."""
+    import tempfile
+
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         value = ensure_checkpoint_dir(spark, os.path.join(tempfile.gettempdir(), "tessera-checkpoints"))
-    return f"{value.rstrip('/')}/{job}/{uuid.uuid4().hex}"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
+    return value
