@@ -37,6 +37,15 @@ from pyspark.sql import types as T
 RANK_DIGITS = 10
 
 
+def _plain(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Text columns as plain Python objects: Arrow-backed string columns can
+    come out chunked on large outputs, which the Arrow writer rejects."""
+    for c in pdf.columns:
+        if pdf[c].dtype.kind not in "iufb":
+            pdf[c] = pdf[c].astype(object)
+    return pdf
+
+
 def _cell_top_k(q: pd.DataFrame, items: pd.DataFrame, k: int, qid_cols: list[str], iid: str,
                 offsets: pd.DataFrame | None, offset_key: str | None) -> pd.DataFrame:
     """Best ``k`` items for every query of one cell."""
@@ -140,7 +149,7 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int, qid_cols: Sequence
         else:
             offs, its = None, ipdf
         out = _cell_top_k(qpdf, its, k, qid_cols, iid, offs, offset_key if has_off else None)
-        return out[[f.name for f in schema.fields]]
+        return _plain(out[[f.name for f in schema.fields]])
 
     partial = q_r.groupBy(*key).cogroup(i_r.groupBy(*key)).applyInPandas(cell, schema)
     part_cols = qid_cols + ([offset_key] if has_off else [])

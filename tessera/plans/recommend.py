@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.inference import HashingEmbedder, embed
 from tessera.operators.vectors import exact_top_k, mmr_rerank
-from tessera.sources.tables import read_table
+from tessera.sources.tables import maybe_broadcast, read_table
 
 POOL = 200
 K = 10
@@ -87,11 +87,27 @@ def profile_recommendations_mmr(spark: SparkSession, root: str, lam: float = 0.5
                     F.round("similarity", 4).alias("similarity")))
 
 
+def gap_queries(employees_df: DataFrame, roles: DataFrame, max_roles: int = 10_000) -> DataFrame:
+    """One query per (employee, role): role vector minus employee vector.
+
+    The output is defined over every pair, so the roles are joined to the
+    employees on vector length; the role table is broadcast only when its
+    row count is proven under ``max_roles``, otherwise the join shuffles.
+    """
+    e = employees_df.where(F.col("embedding").isNotNull()).select(
+        "employee_id", F.col("embedding").cast("array<double>").alias("_e"), F.size("embedding").alias("_dim"))
+    r = roles.where(F.col("embedding").isNotNull()).select(
+        "role_name", F.col("embedding").cast("array<double>").alias("_r"), F.size("embedding").alias("_dim"))
+    r = maybe_broadcast(r, max_roles)
+    pairs = e.join(r, "_dim")
+    return pairs.select("employee_id", "role_name",
+                        F.zip_with("_r", "_e", lambda a, b: a - b).alias("gap"))
+
+
 def skill_gap_courses(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     """Courses nearest to (role vector - employee vector), every pair."""
-    roles = read_table(spark, root, "roles")
-    top = exact_top_k(employees(spark, root), courses(spark, root), k, ["employee_id"], "embedding", "course_id",
-                      "embedding", offsets=roles, offset_key="role_name", offset_vec="embedding")
+    q = gap_queries(employees(spark, root), read_table(spark, root, "roles"))
+    top = exact_top_k(q, courses(spark, root), k, ["employee_id", "role_name"], "gap", "course_id", "embedding")
     return top.select("employee_id", "role_name", F.col("rank").cast("int"), "course_id", "similarity")
 
 
@@ -101,8 +117,8 @@ def skill_gap_courses_filtered(spark: SparkSession, root: str, k: int = K, over_
     roles = read_table(spark, root, "roles")
     c = courses(spark, root)
     e = employees(spark, root)
-    top = exact_top_k(e, c, over_fetch * k, ["employee_id"], "embedding", "course_id", "embedding",
-                      offsets=roles, offset_key="role_name", offset_vec="embedding")
+    top = exact_top_k(gap_queries(e, roles), c, over_fetch * k, ["employee_id", "role_name"], "gap", "course_id",
+                      "embedding")
     joined = (top.join(c.select("course_id", "course_langs", "level_min", "level_max"), "course_id")
               .join(e.select("employee_id", "employee_langs", "experience_level"), "employee_id"))
     lvl = F.col("experience_level")

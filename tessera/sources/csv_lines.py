@@ -28,49 +28,43 @@ COURSE_FIELDS = ("training_title", "training_provider", "training_object_id", "t
                  "processing_timestamp")
 HOURS = COURSE_FIELDS.index("training_hours")
 
-PARSED = T.StructType([T.StructField("reason", T.StringType()),
-                       T.StructField("fields", T.ArrayType(T.StringType())),
-                       T.StructField("hours", T.DoubleType())])
-
-
-def _parse_one(line: str | None) -> tuple[str | None, list[str] | None, float | None]:
+def _parse_one(line: str | None) -> list[str | None]:
+    """``[reason, hours, field_1 .. field_17]``; reason is null when the
+    line is accepted, and hours is the parsed number as text."""
     text = (line or "").strip()
     if not text:
-        return "blank", None, None
+        return ["blank"]
     try:
         row = next(csv.reader(io.StringIO(text)))
     except (csv.Error, StopIteration):
-        return "malformed", None, None
+        return ["malformed"]
     if len(row) < len(COURSE_FIELDS):
-        return "too_few_fields", None, None
+        return ["too_few_fields"]
     fields = [f.strip() for f in row[: len(COURSE_FIELDS)]]
     h = fields[HOURS]
     try:
         hours = float(h) if h else 0.0
     except ValueError:
-        return "bad_hours", None, None
-    return None, fields, hours
+        return ["bad_hours"]
+    return [None, repr(hours)] + fields
 
 
-@F.pandas_udf(PARSED)
-def parse_line(lines: pd.Series) -> pd.DataFrame:
-    """Parse physical lines: ``(reason, fields, hours)``; reason is null for
-    an accepted line."""
-    out = [_parse_one(x) for x in lines.tolist()]
-    return pd.DataFrame({"reason": [o[0] for o in out], "fields": [o[1] for o in out],
-                         "hours": [o[2] for o in out]})
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def parse_line(lines: pd.Series) -> pd.Series:
+    """Parse physical lines with Python's csv rules (see :func:`_parse_one`)."""
+    return pd.Series([_parse_one(x) for x in lines.tolist()], dtype=object)
 
 
 def validate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``(line_id, file_name, line_no, line)`` rows into accepted
     records and rejects.  Line 1 of each file (the header) is in neither."""
     body = lines.where(F.col("line_no") != 1).withColumn("_p", parse_line(F.col("line")))
-    accepted = body.where(F.col("_p.reason").isNull()).select(
+    reason = F.get(F.col("_p"), 0)
+    accepted = body.where(reason.isNull()).select(
         "file_name", "line_no",
-        *[(F.col("_p.hours") if i == HOURS else F.col("_p.fields")[i]).alias(name)
+        *[(F.get(F.col("_p"), 1).cast("double") if i == HOURS else F.get(F.col("_p"), i + 2)).alias(name)
           for i, name in enumerate(COURSE_FIELDS)])
-    rejects = body.where(F.col("_p.reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", F.col("_p.reason").alias("reason"), "line")
+    rejects = body.where(reason.isNotNull()).select("line_id", "file_name", "line_no", reason.alias("reason"), "line")
     return accepted, rejects
 
 
