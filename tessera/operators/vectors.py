@@ -149,6 +149,9 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int, qid_cols: Sequence
         else:
             offs, its = None, ipdf
         out = _cell_top_k(qpdf, its, k, qid_cols, iid, offs, offset_key if has_off else None)
+        if len(out) == 0:
+            return pd.DataFrame({f.name: pd.Series([], dtype="float64" if f.name == "similarity" else object)
+                                 for f in schema.fields})
         return _plain(out[[f.name for f in schema.fields]])
 
     partial = q_r.groupBy(*key).cogroup(i_r.groupBy(*key)).applyInPandas(cell, schema)
