@@ -46,20 +46,12 @@ def _plain(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf
 
 
-def _cell_top_k(q: pd.DataFrame, items: pd.DataFrame, k: int, qid_cols: list[str], iid: str,
-                offsets: pd.DataFrame | None, offset_key: str | None) -> pd.DataFrame:
+def _cell_top_k(q: pd.DataFrame, items: pd.DataFrame, k: int, qid_cols: list[str], iid: str) -> pd.DataFrame:
     """Best ``k`` items for every query of one cell."""
-    empty = {c: [] for c in qid_cols + ([offset_key] if offset_key else []) + [iid, "similarity"]}
     if q.empty or items.empty:
-        return pd.DataFrame(empty)
+        return pd.DataFrame({c: [] for c in qid_cols + [iid, "similarity"]})
     Q = np.vstack(q["_qv"].to_numpy()).astype(np.float64)
     ids = q[qid_cols].reset_index(drop=True)
-    if offsets is not None and not offsets.empty:
-        # One query per (query row, offset row): offset vector minus query.
-        R = np.vstack(offsets["_rv"].to_numpy()).astype(np.float64)
-        Q = (R[None, :, :] - Q[:, None, :]).reshape(-1, Q.shape[1])
-        ids = ids.loc[ids.index.repeat(len(R))].reset_index(drop=True)
-        ids[offset_key] = np.tile(offsets[offset_key].to_numpy(), len(q))
     I = np.vstack(items["_iv"].to_numpy()).astype(np.float64)
     item_ids = items[iid].to_numpy()
     qn = np.linalg.norm(Q, axis=1)
@@ -92,20 +84,14 @@ def _cell_top_k(q: pd.DataFrame, items: pd.DataFrame, k: int, qid_cols: list[str
 
 
 def exact_top_k(queries: DataFrame, items: DataFrame, k: int, qid_cols: Sequence[str], qvec: str, iid: str,
-                ivec: str, group_cols: Sequence[str] = (), offsets: DataFrame | None = None,
-                offset_key: str | None = None, offset_vec: str | None = None, item_block: int = 4096,
+                ivec: str, group_cols: Sequence[str] = (), item_block: int = 4096,
                 query_block: int = 512) -> DataFrame:
     """Top ``k`` items per query by cosine similarity.
 
-    Returns ``qid_cols`` (plus ``offset_key``), ``iid``, ``similarity`` and
-    ``rank`` (1-based).  Rows with a null vector take no part.  With
-    ``offsets`` (a small table of vectors keyed by ``offset_key``) every query
-    row stands for one query per offset, whose vector is the offset vector
-    minus the query vector; the offsets are replicated into every cell
-    alongside the items, never joined to the queries.
+    Returns ``qid_cols``, ``iid``, ``similarity`` and ``rank`` (1-based).
+    Rows with a null vector take no part.
     """
     qid_cols, group_cols = list(qid_cols), list(group_cols)
-    spark = queries.sparkSession
     q = (queries.where(F.col(qvec).isNotNull())
          .select(*qid_cols, *group_cols, F.col(qvec).cast("array<double>").alias("_qv"))
          .withColumn("_dim", F.size("_qv")))
@@ -114,50 +100,26 @@ def exact_top_k(queries: DataFrame, items: DataFrame, k: int, qid_cols: Sequence
           .withColumn("_dim", F.size("_iv")))
     n_items = max(it.count(), 1)
     n_queries = max(q.count(), 1)
-    n_off = 1
-    if offsets is not None:
-        n_off = max(offsets.count(), 1)
     shards = max(1, math.ceil(n_items / item_block))
-    blocks = max(1, math.ceil(n_queries * n_off / query_block))
+    blocks = max(1, math.ceil(n_queries / query_block))
     q_r = (q.withColumn("_qb", F.pmod(F.xxhash64(*qid_cols), F.lit(blocks)))
            .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
     i_r = (it.withColumn("_shard", F.pmod(F.xxhash64(F.col(iid)), F.lit(shards)))
-           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-           .withColumn("_kind", F.lit(0)))
+           .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     key = group_cols + ["_dim", "_shard", "_qb"]
     iid_type = it.schema[iid].dataType
     fields = [queries.schema[c] for c in qid_cols]
-    if offsets is not None:
-        # Offsets ride along with the items into every cell (kind 1).
-        off = offsets.select(F.col(offset_key).alias("_okey"), F.col(offset_vec).cast("array<double>").alias("_iv"))
-        off = off.withColumn("_dim", F.size("_iv"))
-        cells = i_r.select(*group_cols, "_dim", "_shard", "_qb").distinct()
-        off_r = cells.join(off, "_dim")
-        i_r = i_r.withColumn("_okey", F.lit(None).cast(offsets.schema[offset_key].dataType))
-        off_r = off_r.select(*[F.lit(None).cast(iid_type).alias(iid)], *group_cols, "_iv", "_dim", "_shard", "_qb",
-                             F.lit(1).alias("_kind"), "_okey")
-        i_r = i_r.unionByName(off_r)
-        fields.append(T.StructField(offset_key, offsets.schema[offset_key].dataType))
     schema = T.StructType(fields + [T.StructField(iid, iid_type), T.StructField("similarity", T.DoubleType())])
-    has_off = offsets is not None
 
     def cell(qpdf: pd.DataFrame, ipdf: pd.DataFrame) -> pd.DataFrame:
-        if has_off:
-            offs = ipdf[ipdf["_kind"] == 1].rename(columns={"_iv": "_rv", "_okey": offset_key})
-            offs = offs.sort_values(offset_key)
-            its = ipdf[ipdf["_kind"] == 0]
-        else:
-            offs, its = None, ipdf
-        out = _cell_top_k(qpdf, its, k, qid_cols, iid, offs, offset_key if has_off else None)
+        out = _cell_top_k(qpdf, ipdf, k, qid_cols, iid)
         if len(out) == 0:
             return pd.DataFrame({f.name: pd.Series([], dtype="float64" if f.name == "similarity" else object)
                                  for f in schema.fields})
         return _plain(out[[f.name for f in schema.fields]])
 
     partial = q_r.groupBy(*key).cogroup(i_r.groupBy(*key)).applyInPandas(cell, schema)
-    part_cols = qid_cols + ([offset_key] if has_off else [])
-    w = Window.partitionBy(*part_cols).orderBy(F.round("similarity", RANK_DIGITS).desc(), F.col(iid).asc())
-    del spark
+    w = Window.partitionBy(*qid_cols).orderBy(F.round("similarity", RANK_DIGITS).desc(), F.col(iid).asc())
     return partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
