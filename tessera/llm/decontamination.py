@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from tessera.llm.words import TEXT, carried, find_words, separators, slices
+from tessera.llm.words import TEXT, carried, find_words, runs, separators, slices
 
 #: Bytes that end a word: ASCII other than digits and letters (upper case is folded first).
 GAPS = separators(bytes(c for c in range(128) if not chr(c).isalnum()))
@@ -134,16 +134,6 @@ def _blocks(items: DataFrame, item_col: str, text: str) -> Iterator[list[tuple[s
         yield block
 
 
-def _runs(known: np.ndarray, bounds: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
-    """(document, first, end) of runs of at least ``least`` known words within a document."""
-    edge = np.ones(len(known) + 1, bool)
-    edge[1:-1] = known[1:] != known[:-1]
-    edge[bounds] = True
-    at = np.flatnonzero(edge)
-    for i in np.flatnonzero(known[at[:-1]] & (np.diff(at) >= least)) if len(known) else ():
-        yield int(np.searchsorted(bounds, at[i], "right")) - 1, int(at[i]), int(at[i + 1])
-
-
 def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_col: str = "item_id",
                item_text: str = "text", window: int = 13, carry: list[str] | None = None) -> DataFrame:
     """Add what each document shares with the items.
@@ -185,7 +175,7 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_col:
         place = np.minimum(np.searchsorted(order, hashes), max(0, len(order) - 1))
         known = order[place] == hashes if len(order) else np.zeros(len(hashes), bool)
         found: dict[int, tuple[set, list]] = {}
-        for doc, first, end in _runs(known, table.bounds, automaton.shortest):
+        for doc, first, end in runs(known, table.bounds, automaton.shortest):
             for a, b, ids in automaton.scan(number[place[first:end]].tolist()):
                 names, at = found.setdefault(doc, (set(), []))
                 names |= ids

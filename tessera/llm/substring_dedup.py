@@ -18,6 +18,7 @@ common passage small.  Hashes have 64 bits.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import ahocorasick
@@ -27,13 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.llm.words import TEXT, Words, carried, find_words, slices, windows
+from tessera.llm.words import TEXT, Words, carried, find_words, runs, slices, windows
 
 PHRASE = 5
 BLOCK_BYTES = 4 << 20
 # Bytes of text whose hashes meet in one shard.
 SHARD_BYTES = 32 << 20
-#: Windows per automaton; with 13 words each, their words fit in the range of Unicode characters.
+# Windows per automaton, which bounds its memory.
 AUTOMATON_WINDOWS = 60_000
 _MESSAGE = "shard long, block long, hashes binary, docs binary"
 
@@ -122,10 +123,13 @@ def _contains(sorted_: np.ndarray, values: np.ndarray) -> np.ndarray:
     return sorted_[np.minimum(np.searchsorted(sorted_, values), len(sorted_) - 1)] == values
 
 
-def _characters(codes: np.ndarray) -> str:
-    """Numbers from 0 as characters, past the range that UTF-32 cannot hold."""
-    codes = codes.astype("<u4") + np.uint32(1)
-    return (codes + np.where(codes >= 0xD800, 0x800, 0).astype("<u4")).astype("<u4").tobytes().decode("utf-32-le")
+def _characters(codes: np.ndarray, width: int) -> str:
+    """Two characters a word, from separate ranges of ``width`` characters each.
+
+    An automaton's states list their successors, so the alphabet has to be small;
+    separate ranges keep matches from starting inside a word.
+    """
+    return np.c_[codes // width + 1, codes % width + width + 1].astype("<u4").tobytes().decode("utf-32-le")
 
 
 def _locate(words: Words, hashes: np.ndarray, at: np.ndarray, first: np.ndarray, ids: np.ndarray, size: int) -> np.ndarray:
@@ -138,18 +142,17 @@ def _locate(words: Words, hashes: np.ndarray, at: np.ndarray, first: np.ndarray,
         some = at[low:low + AUTOMATON_WINDOWS]
         parts = hashes[some[:, None] + np.arange(size)]
         alphabet = np.unique(parts)
-        text = _characters(np.searchsorted(alphabet, parts).ravel() + 1)
+        width = math.isqrt(len(alphabet)) + 1
+        text = _characters(np.searchsorted(alphabet, parts).ravel(), width)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, doc in enumerate(first[low:low + AUTOMATON_WINDOWS].tolist()):
-            automaton.add_word(text[i * size:(i + 1) * size], doc)
+            automaton.add_word(text[2 * i * size:2 * (i + 1) * size], doc)
         automaton.make_automaton()
         place = np.minimum(np.searchsorted(alphabet, hashes), len(alphabet) - 1)
-        codes = np.where(alphabet[place] == hashes, place + 1, 0)
-        for doc in np.unique(_owners(words, np.flatnonzero(codes))):
-            a, b = words.bounds[doc], words.bounds[doc + 1]
-            found = [end for end, source in automaton.iter(_characters(codes[a:b])) if source < ids[doc]]
+        for doc, a, b in runs(alphabet[place] == hashes, words.bounds, size):
+            found = [end for end, source in automaton.iter(_characters(place[a:b], width)) if source < ids[doc]]
             if found:
-                ends = np.array(found) + a + 1
+                ends = np.array(found) // 2 + a + 1
                 gone[ends - size] += 1
                 gone[ends] -= 1
     return np.cumsum(gone[:-1]) > 0
@@ -171,7 +174,8 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     number = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(1 << 63)))
     rows = docs.select(F.pmod(F.xxhash64(number, F.lit(1)), F.lit(blocks)).alias("block"), number.alias("__id"),
                        *[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("string").alias(TEXT))
-    slim = rows.select("block", "__id", TEXT)
+    # All passes group the same columns, so that Spark deals out the texts once.
+    by_block = rows.groupBy("block")
 
     def phrases(table: pa.Table) -> pa.Table:
         ids, found = table.column("__id").to_numpy(), []
@@ -221,7 +225,7 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
         return pa.table([*(table.column(i) for i in range(2, table.num_columns - 1)), pa.array(texts, pa.string()),
                          pa.array(total, pa.int64()), pa.array(lost, pa.int64())], names=schema.names)
 
-    recurring = slim.groupBy("block").applyInArrow(phrases, _MESSAGE).groupBy("shard").applyInArrow(_answer(True), _MESSAGE)
-    sent = recurring.groupBy("block").cogroup(slim.groupBy("block")).applyInArrow(suspects, _MESSAGE)
+    recurring = by_block.applyInArrow(phrases, _MESSAGE).groupBy("shard").applyInArrow(_answer(True), _MESSAGE)
+    sent = recurring.groupBy("block").cogroup(by_block).applyInArrow(suspects, _MESSAGE)
     confirmed = sent.groupBy("shard").applyInArrow(_answer(False), _MESSAGE)
-    return confirmed.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(remove, schema)
+    return confirmed.groupBy("block").cogroup(by_block).applyInArrow(remove, schema)

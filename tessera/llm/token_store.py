@@ -10,6 +10,7 @@ Shards are rows of a Parquet table, which gives atomic commits on any store.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> "WaveletMatrix":
         n, width = len(ids), max(1, int(ids.max(initial=0)).bit_length())
+        if width <= 16:
+            ids = ids.astype(np.uint16)  # half the memory to move
         row = (n // BLOCK + 1) * BLOCK // 8
         planes, ranks, zeros = np.zeros((width, row), np.uint8), [], []
         for level in range(width):
@@ -109,12 +112,13 @@ class WaveletMatrix:
 
     def to_ids(self) -> np.ndarray:
         """All ids in order."""
-        ids = np.zeros(self.n, np.uint32)
+        kind = np.uint16 if self.width <= 16 else np.uint32
+        ids = np.zeros(self.n, kind)
         for level in reversed(range(self.width)):
             ones = np.unpackbits(self.planes[level], count=self.n, bitorder="little").astype(bool)
             up = np.empty_like(ids)
             up[~ones], up[ones] = ids[:self.zeros[level]], ids[self.zeros[level]:]
-            ids = up | ones.astype(np.uint32) << np.uint32(self.width - 1 - level)
+            ids = up | ones.astype(kind) << kind(self.width - 1 - level)
         return ids
 
 
@@ -137,7 +141,7 @@ class LibraryEncoder(dict):
         for first in range(0, len(new), 20_000):
             some = new[first:first + 20_000]
             for stretch, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self[stretch] = np.array(made.ids, "<u4").tobytes()
+                self[stretch] = array("I", made.ids).tobytes()
         return [b"".join(map(self.__getitem__, part)) for part in parts]
 
 

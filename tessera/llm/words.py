@@ -119,6 +119,16 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
+def runs(known: np.ndarray, bounds: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """(document, first, end) of runs of at least ``least`` known words within a document."""
+    edge = np.ones(len(known) + 1, bool)
+    edge[1:-1] = known[1:] != known[:-1]
+    edge[bounds] = True
+    at = np.flatnonzero(edge)
+    for i in np.flatnonzero(known[at[:-1]] & (np.diff(at) >= least)) if len(known) else ():
+        yield int(np.searchsorted(bounds, at[i], "right")) - 1, int(at[i]), int(at[i + 1])
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part's texts have at most ``limit`` bytes, or one row."""
     lengths = batch.column(column).fill_null("")
