@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ PRE_TOKEN = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{
 #: Longer stretches on whose borders a pre-token always ends: a word with its space, or white space.
 STRETCH = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Encoded stretches that a task remembers before it starts afresh.
-CACHE_SIZE = 300_000
+CACHE_SIZE = 500_000
 # The first prime above 2^32; displacements run through all its residues.
 PRIME = 4_294_967_311
 
@@ -159,18 +160,33 @@ def decode(docs: DataFrame, ranks_path: str, ids: str = "token_ids", name: str =
     An id outside the vocabulary raises an error.
     """
     ranks = read_ranks(ranks_path)
-    shared = docs.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    sizes = np.array([len(x) for x in tokens], np.int64)
+    shared = docs.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), sizes))
     keep = carried(docs, [name])
     chosen = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{ids}`").alias("__ids"))
     schema = StructType([*chosen.schema.fields[:-1], StructField(name, BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        data, sizes = shared.value
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 200):
+                part = batch.slice(first, 200)
                 lists = part.column(len(keep))
-                values = [None if x is None else b"".join(map(token, x)) for x in lists.to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(values, pa.binary())], names=schema.names)
+                lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                flat = lists.flatten().to_numpy(zero_copy_only=False)
+                if len(flat) and (flat.min() < 0 or not sizes[flat].all()):
+                    raise ValueError("a token id is not in the vocabulary")
+                size = sizes[flat]
+                ends = np.r_[0, np.cumsum(size)]
+                text = data[np.repeat(starts[flat] - ends[:-1], size) + np.arange(ends[-1])]
+                offsets = ends[np.r_[0, np.cumsum(lengths)].astype(np.int64)].astype(np.int32)
+                made = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+                if lists.null_count:
+                    made = pc.if_else(lists.is_valid(), made, pa.scalar(None, pa.binary()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], made], names=schema.names)
 
     return chosen.mapInArrow(run, schema)
