@@ -19,10 +19,10 @@ def _to_smallest(links: DataFrame) -> DataFrame:
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label every linked node with the smallest node of its component.
+    """Label linked nodes with the smallest node of their component.
 
-    ``links`` has two columns of one ordered type.  Returns (node, root); nodes
-    without a link to another node are absent.  Alternates two steps until nothing
+    ``links`` has two columns of one ordered type.  Returns (node, root); the
+    smallest nodes themselves and nodes without links to others are absent.  Alternates two steps until nothing
     changes: every node hands its larger neighbours, then its smaller ones, to the
     smallest node it knows.  Each round is checkpointed.
     """
