@@ -80,3 +80,13 @@ def decimal_comma_number(c: str | Column) -> Column:
     digits = F.regexp_extract(t, pattern, 2)
     value = F.regexp_replace(digits, ",", ".").try_cast("double")
     return F.when(digits == "", F.lit(None)).when(sign == "-", -value).otherwise(value)
+
+
+def json_value(text: str) -> Column:
+    """The JSON value in column ``text``; null unless the whole text is one value.
+
+    Spark's parser ignores what follows the first value, so the text is read as
+    the only element of a list.
+    """
+    items = F.expr(f"try_variant_get(try_parse_json(concat('[', {text}, ']')), '$', 'array<variant>')")
+    return F.when(F.size(items) == 1, F.get(items, 0))

@@ -53,9 +53,9 @@ class HashingEmbedder:
 
 
 class ExtractiveSummarizer:
-    """Stand-in writer: the first ``max_words`` words of the prompt body."""
+    """Stand-in writer: the words of the prompt body, at most ``max_words`` of them if given."""
 
-    def __init__(self, max_words: int = 40):
+    def __init__(self, max_words: int | None = None):
         self.max_words = max_words
 
     def generate(self, prompts: list[str | None]) -> list[str | None]:
@@ -95,15 +95,20 @@ class LengthLevelScorer:
         return out
 
 
+def _call(model: Callable[[list], list], values: list) -> list:
+    """The model's results; if the batch fails, one value at a time, with null for those that fail."""
+    try:
+        return model(values)
+    except Exception:
+        return [None] if len(values) == 1 else [x for v in values for x in _call(model, [v])]
+
+
 def _embed_udf(factory: Callable[[], object], dim: int | None) -> Callable[[Column], Column]:
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
         for texts in batches:
-            try:
-                vecs = model.embed([None if t is None else str(t) for t in texts.tolist()])
-            except Exception:
-                vecs = [None] * len(texts)
+            vecs = _call(model.embed, [None if t is None else str(t) for t in texts.tolist()])
             if dim is not None:
                 vecs = [v if v is not None and len(v) == dim else None for v in vecs]
             yield pd.Series(vecs, dtype=object)
@@ -123,10 +128,7 @@ def _generate_udf(factory: Callable[[], object]) -> Callable[[Column], Column]:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
         for prompts in batches:
-            try:
-                replies = model.generate([None if p is None else str(p) for p in prompts.tolist()])
-            except Exception:
-                replies = [None] * len(prompts)
+            replies = _call(model.generate, [None if p is None else str(p) for p in prompts.tolist()])
             yield pd.Series(replies, dtype=object)
 
     return run

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import session_checkpoint_dir
+
 
 def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
@@ -182,6 +184,9 @@ def assign_ids(df: DataFrame, order: Sequence[str], start: int = 1, id_col: str
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     tagged = (tagged.withColumn("_pid", F.shiftright(F.col("_mid"), 33))
               .withColumn("_local", F.col("_mid").bitwiseAND((1 << 33) - 1)))
+    # Range bounds are sampled anew each time, so the numbered rows are stored before they are counted.
+    session_checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -41,10 +41,9 @@ def run_daily_load(spark: SparkSession, root: str, run_date: dt.date, target: st
     accepted, rejects = validate_lines(day_files(course_lines(spark, root), run_date))
     accepted = accepted.persist()
     n = check_load(accepted, COURSE_FIELDS)
-    rejects.write.mode("append").parquet(rejects_path)
-    writer = accepted.write.partitionBy("load_date")
-    if day_partition_only:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    rejects.write.mode("overwrite").parquet(f"{rejects_path}/run_date={run_date}")
+    writer = accepted.write.partitionBy("load_date").option(
+        "partitionOverwriteMode", "dynamic" if day_partition_only else "static")
     writer.mode("overwrite").parquet(target)
     accepted.unpersist()
     return n

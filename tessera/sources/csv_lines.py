@@ -3,7 +3,7 @@
 Two readings of the same lines:
 
 * line-based validation (:func:`validate_lines`): every physical line is one
-  candidate record, parsed alone with Python's ``csv`` rules in an
+  candidate record, parsed alone in an
   Arrow-batched UDF, then accepted or rejected with a reason;
 * record-based reading (:func:`read_records`): each file's lines joined in
   order form one CSV text whose quoted fields may span lines.
@@ -13,8 +13,10 @@ Files are independent, so the record reader works one file per group.
 
 from __future__ import annotations
 
-import csv
-import io
+import re
+from bisect import bisect_right
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,30 +30,46 @@ COURSE_FIELDS = ("training_title", "training_provider", "training_object_id", "t
                  "processing_timestamp")
 HOURS = COURSE_FIELDS.index("training_hours")
 
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+# One field with what ends it.  Only a quote at the field's start opens quoted text.
+_FIELD = re.compile(r'(?:"([^"]*(?:""[^"]*)*)(?:"([^,\n]*)|\Z)|([^,\n]*))(,|\n|\Z)')
+
+
+def split_records(text: str) -> Iterator[tuple[int, list[str]]]:
+    """(offset, fields) of each CSV record.  A quote that is never closed runs to the end of the text."""
+    start, fields, at = 0, [], 0
+    while True:
+        found = _FIELD.match(text, at)
+        quoted, rest, plain, end = found.groups()
+        fields.append(plain if quoted is None else quoted.replace('""', '"') + (rest or ""))
+        at = found.end()
+        if end == ",":
+            continue
+        yield start, fields
+        if not end or at >= len(text):
+            return
+        start, fields = at, []
+
+
 def _parse_one(line: str | None) -> list[str | None]:
     """``[reason, hours, field_1 .. field_17]``; reason is null when the
     line is accepted, and hours is the parsed number as text."""
     text = (line or "").strip()
     if not text:
         return ["blank"]
-    try:
-        row = next(csv.reader(io.StringIO(text)))
-    except (csv.Error, StopIteration):
-        return ["malformed"]
+    _, row = next(split_records(text))
     if len(row) < len(COURSE_FIELDS):
         return ["too_few_fields"]
     fields = [f.strip() for f in row[: len(COURSE_FIELDS)]]
-    h = fields[HOURS]
-    try:
-        hours = float(h) if h else 0.0
-    except ValueError:
+    hours = fields[HOURS] or "0"
+    if not re.fullmatch(DECIMAL, hours):
         return ["bad_hours"]
-    return [None, repr(hours)] + fields
+    return [None, repr(float(hours))] + fields
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def parse_line(lines: pd.Series) -> pd.Series:
-    """Parse physical lines with Python's csv rules (see :func:`_parse_one`)."""
+    """Parse physical lines (see :func:`_parse_one`)."""
     return pd.Series([_parse_one(x) for x in lines.tolist()], dtype=object)
 
 
@@ -78,41 +96,19 @@ RECORD_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()), T.Stru
 
 def _records_of_file(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("line_no")
-    nos = pdf["line_no"].tolist()
-    text = "\n".join(pdf["line"].tolist())
-    # Map each character offset to its physical line number.
-    starts, pos = [], 0
-    for ln in pdf["line"].tolist():
-        starts.append(pos)
-        pos += len(ln) + 1
-    buf = io.StringIO(text)
-    reader = csv.reader(buf)
-    rows, first = [], []
-    line_idx = 0
-    header_seen = False
-    while True:
-        offset_line = reader.line_num
-        try:
-            row = next(reader)
-        except StopIteration:
-            break
-        except csv.Error:
-            break
-        start_line = offset_line  # physical lines consumed before this record
-        if not row or all(not f.strip() for f in row) and len(row) == 1:
+    numbers, lines = pdf["line_no"].tolist(), pdf["line"].tolist()
+    starts = list(accumulate((len(x) + 1 for x in lines), initial=0))
+    header: list[str] | None = None
+    rows = []
+    for offset, fields in split_records("\n".join(lines)):
+        if fields == [""] or len(fields) == 1 and not fields[0].strip():
             continue
-        if not header_seen:
-            header_seen = True
+        if header is None:
+            header = [f.strip() for f in fields]
             continue
-        rows.append(row)
-        first.append(nos[min(start_line, len(nos) - 1)])
-        line_idx += 1
-    n = len(COURSE_FIELDS)
-    data = {"file_name": [pdf["file_name"].iloc[0]] * len(rows), "first_line_no": first}
-    for i, name in enumerate(COURSE_FIELDS):
-        data[name] = [r[i] if i < len(r) else None for r in rows]
-    del n
-    return pd.DataFrame(data, columns=[f.name for f in RECORD_SCHEMA.fields])
+        named = dict(zip(header, fields))
+        rows.append([pdf["file_name"].iloc[0], numbers[bisect_right(starts, offset) - 1], *map(named.get, COURSE_FIELDS)])
+    return pd.DataFrame(rows, columns=[f.name for f in RECORD_SCHEMA.fields])
 
 
 def read_records(lines: DataFrame) -> DataFrame:
@@ -123,4 +119,5 @@ def read_records(lines: DataFrame) -> DataFrame:
     """
     recs = (lines.select("file_name", "line_no", "line").groupBy("file_name")
             .applyInPandas(_records_of_file, RECORD_SCHEMA))
-    return recs.withColumn("training_hours", F.col("training_hours").try_cast("double"))
+    return recs.withColumn("training_hours", F.when(F.trim("training_hours").rlike(f"^{DECIMAL}$"),
+                                                       F.trim("training_hours").cast("double")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -15,6 +16,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet file or folder ``path`` as a stream of rows.
+
+    A stream takes a plain path for a folder; a pattern, here one that matches
+    the path alone, may lead to either.
+    """
+    path = path.rstrip("/")
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def row_bound(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.plans.aid import KEY, MAX_ATTEMPTS, WINDOW_SECONDS, format_failures, format_matches, format_notifications
+from tessera.sources.tables import stream_table
 
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("message_id", T.LongType()), T.StructField("published_at", T.TimestampType()),
@@ -164,6 +165,6 @@ def run_match_stream(spark: SparkSession, stream: DataFrame, out_dir: str, check
     q.awaitTermination()
 
 
-def message_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
-    """Aid messages arriving as Parquet files in ``folder``."""
-    return spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", glob).parquet(folder)
+def message_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Aid messages arriving in the Parquet file or folder ``path``."""
+    return stream_table(spark, path, MESSAGE_SCHEMA)

@@ -2,9 +2,8 @@
 
 A file stream (``wholetext``: one row per file) picks up each new file once;
 the checkpoint's file log makes that hold across restarts.  Each micro-batch
-splits files into lines, validates them with the batch validator, drops files
-without any accepted line (their check fails), appends accepted rows and
-rejects, and the source archives processed files.
+splits files into lines, validates them with the batch validator, writes accepted rows and rejects to
+folders of its own, and the source archives processed files.
 """
 
 from __future__ import annotations
@@ -26,9 +25,9 @@ def file_lines(files: DataFrame, landing: str) -> DataFrame:
 
 def ingest_batch(lines: DataFrame, table: str, rejects_path: str, batch_id: int) -> None:
     accepted, rejects = validate_lines(lines)
-    good_files = accepted.select("file_name").distinct()
-    accepted.join(good_files, "file_name", "left_semi").write.mode("append").parquet(table)
-    rejects.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(rejects_path)
+    # A folder for each batch: repeating one after a failure replaces its rows.
+    accepted.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+    rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
 
 
 def run_ingest(spark: SparkSession, landing: str, archive: str, table: str, rejects_path: str,

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tessera.plans.orders import keep_expensive, mark_processed
 from tessera.session import job_folder
+from tessera.sources.tables import stream_table
 
 ORDER_SCHEMA = T.StructType([
     T.StructField("record_offset", T.LongType()), T.StructField("order_id", T.IntegerType()),
@@ -37,8 +38,7 @@ def run_chain(spark: SparkSession, source: DataFrame, processed_dir: str, final_
 
 def order_stream(spark: SparkSession, root: str, table: str = "shop_orders") -> DataFrame:
     """The order table read as a message stream with a declared schema."""
-    return (spark.readStream.format("parquet").schema(ORDER_SCHEMA)
-            .option("pathGlobFilter", f"{table}.parquet").load(root))
+    return stream_table(spark, f"{root.rstrip('/')}/{table}.parquet", ORDER_SCHEMA)
 
 
 def order_stream_chain(spark: SparkSession, root: str) -> DataFrame:
