@@ -11,6 +11,8 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+import uuid
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,8 +31,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PRE_TOKEN = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Longer stretches on whose borders a pre-token always ends: a word with its space, or white space.
 STRETCH = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# Encoded stretches that a task remembers before it starts afresh.
-CACHE_SIZE = 500_000
+# Encoded stretches in each of a worker's two generations (see Memory).
+CACHE_SIZE = 300_000
+# Characters of the longest stretch that is remembered.
+LONGEST_KEPT = 64
 # The first prime above 2^32; displacements run through all its residues.
 PRIME = 4_294_967_311
 
@@ -109,28 +113,61 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder(dict):
+class Memory(dict):
+    """Encoded stretches in two generations, so that a full memory loses only those not met lately."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.older: dict[str, bytes] = {}
+
+    def put(self, stretch: str, encoded: bytes) -> None:
+        if len(self) >= CACHE_SIZE:
+            self.older = dict(self)
+            self.clear()
+        self[stretch] = encoded
+
+    def __missing__(self, stretch: str) -> bytes:
+        encoded = self.older.get(stretch)
+        if encoded is None:
+            encoded = self.make(stretch)
+        if len(stretch) <= LONGEST_KEPT:
+            self.put(stretch, encoded)
+        return encoded
+
+    def make(self, stretch: str) -> bytes:
+        raise NotImplementedError
+
+
+class Encoder(Memory):
     """Encodes texts to little-endian 32-bit ids; remembers the stretches it has met."""
 
     def __init__(self, whole: PerfectHash, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.whole, self.ranks = whole, ranks
 
-    def __missing__(self, stretch: str) -> bytes:
+    def make(self, stretch: str) -> bytes:
         ids: list[int] = []
         for piece in PRE_TOKEN.findall(stretch):
             data = piece.encode()
             token = self.whole.get(data)
             ids += merge_bytes(data, self.ranks) if token is None else [token]
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        self[stretch] = out = np.array(ids, "<i4").tobytes()
-        return out
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, STRETCH.findall(text)))
 
 
+_KEPT: dict[str, Memory] = {}
+
+
+def kept_encoder(key: str, make: Callable[[], Memory]) -> Memory:
+    """The encoder that this Python worker made for ``key``; its next tasks profit from what it remembers."""
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
+
 def id_lists(encoded: list[bytes]) -> pa.Array:
     """An Arrow list array from the ids of each text."""
     ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
@@ -144,11 +181,11 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", name: str = "to
     The vocabulary is read once by the caller's process and broadcast; a
     vocabulary file has a fixed size.
     """
-    ranks = read_ranks(ranks_path)
+    ranks, key = read_ranks(ranks_path), uuid.uuid4().hex
     shared = docs.sparkSession.sparkContext.broadcast((PerfectHash(ranks), ranks))
 
     def prepare() -> Callable[[pa.Array], list[pa.Array]]:
-        encoder = Encoder(*shared.value)
+        encoder = kept_encoder(key, lambda: Encoder(*shared.value))
         return lambda texts: [id_lists([encoder.encode(x) for x in texts.to_pylist()])]
 
     return annotate(docs, text, [StructField(name, ArrayType(IntegerType()))], prepare, carry)
