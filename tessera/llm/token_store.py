@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.byte_bpe import CACHE_SIZE, STRETCH
+from tessera.llm.byte_bpe import LONGEST_KEPT, STRETCH, Memory, kept_encoder
 from tessera.llm.words import TEXT, slices
 
 #: Tokens after which a shard is closed; a document is never split.
@@ -122,7 +122,7 @@ class WaveletMatrix:
         return ids
 
 
-class LibraryEncoder(dict):
+class LibraryEncoder(Memory):
     """Encodes texts with a tokenizer file; remembers the stretches it has met."""
 
     def __init__(self, path: str) -> None:
@@ -132,16 +132,18 @@ class LibraryEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
+    def make(self, stretch: str) -> bytes:
+        return array("I", self.tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian 32-bit numbers.  Pre-tokens never cross the borders of stretches."""
         parts = [STRETCH.findall(x) for x in texts]
-        if len(self) >= CACHE_SIZE:
-            self.clear()
-        new = list({s for part in parts for s in part if s not in self})
+        # The tokenizer is faster on many stretches at once than on each as it is met.
+        new = [s for s in set().union(*parts) if s not in self and s not in self.older and len(s) <= LONGEST_KEPT]
         for first in range(0, len(new), 20_000):
             some = new[first:first + 20_000]
             for stretch, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self[stretch] = array("I", made.ids).tobytes()
+                self.put(stretch, array("I", made.ids).tobytes())
         return [b"".join(map(self.__getitem__, part)) for part in parts]
 
 
@@ -161,7 +163,8 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
         from pyspark import TaskContext
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, before = LibraryEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder = kept_encoder(tokenizer_path, lambda: LibraryEncoder(tokenizer_path))
+        part, before = TaskContext.get().partitionId(), 0
         ids: list[int | None] = []
         encoded: list[bytes] = []
         size = 0
