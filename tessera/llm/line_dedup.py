@@ -24,6 +24,8 @@ from tessera.llm.words import TEXT, WHITE_SPACE, carried
 PROBES = 4
 CHUNK = 1 << 16
 BITS_PER_DOCUMENT = 256
+# Tasks among which the holders of one repeated line are dealt.
+SALTS = 8
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -126,8 +128,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min
 
     held = source.mapInArrow(suspects, suspect_schema)
     repeated = (held.groupBy("__key").agg(F.count(F.lit(1)).alias("n"), F.max("__id").alias("keeper"))
-                .where(F.col("n") >= min_docs).select("__key", "keeper"))
-    dropped = (held.join(repeated, "__key").where(F.col("__id") != F.col("keeper"))
+                .where(F.col("n") >= min_docs)
+                .select("__key", "keeper", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt")))
+    salted = held.withColumn("__salt", F.pmod(F.xxhash64("__id"), F.lit(SALTS)).cast("int"))
+    dropped = (salted.join(repeated, ["__key", "__salt"]).where(F.col("__id") != F.col("keeper"))
                .groupBy("__id").agg(F.collect_set("__key").alias("__dropped")))
 
     results = [text, "n_lines", "n_dropped"]
