@@ -32,7 +32,7 @@ PRE_TOKEN = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{
 #: Longer stretches on whose borders a pre-token always ends: a word with its space, or white space.
 STRETCH = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Encoded stretches in each of a worker's two generations (see Memory).
-CACHE_SIZE = 300_000
+CACHE_SIZE = 200_000
 # Characters of the longest stretch that is remembered.
 LONGEST_KEPT = 64
 # The first prime above 2^32; displacements run through all its residues.
