@@ -3,7 +3,7 @@ and a seeded display sample."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
@@ -75,3 +75,23 @@ def course_sample(spark: SparkSession, root: str, n: int = 50, seed: int = 42) -
     """
     courses = read_table(spark, root, "courses").select("course_id", "title")
     return (courses.orderBy(F.xxhash64(F.col("course_id"), F.lit(seed)), "course_id").limit(n))
+
+
+def finite(number: Column) -> Column:
+    """Null for NaN and the infinities, which JSON cannot express."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def courses_json_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every course with finite numbers only, and the same values as one JSON ``record``."""
+    return json_feed_from(read_table(spark, root, "courses"))
+
+
+def json_feed_from(courses: DataFrame) -> DataFrame:
+    clean = courses.withColumns({"hours": finite(F.col("hours")), "embedding": F.transform("embedding", finite)})
+    return clean.withColumn("record", F.to_json(F.struct(*courses.columns), {"ignoreNullFields": "false"}))
+
+
+def write_json_feed(feed: DataFrame, folder: str) -> None:
+    """Write the records as JSON lines, in place of an earlier feed in ``folder``."""
+    feed.select("record").write.mode("overwrite").text(folder)

@@ -104,17 +104,41 @@ def user_threads_sorted(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_summary_fields(spark: SparkSession, root: str) -> DataFrame:
     """Destination and interests of assistant summaries, and finality."""
-    msgs = assistant_messages(messages(spark, root))
+    return summary_fields(messages(spark, root)).drop("user_id")
+
+
+def summary_fields(msgs: DataFrame) -> DataFrame:
+    msgs = assistant_messages(msgs)
     content = F.col("content")
     dest = F.when(content.rlike(r"(?i)Destino Elegido:"), strip_py(F.regexp_extract(content, DEST_RE, 1)))
     interests = F.when(content.rlike(r"(?i)Intereses Clave en Destino:"),
                        strip_py(F.regexp_extract(content, INTEREST_RE, 1)))
     final = (content.contains(DEST_LABEL) & content.contains(INTEREST_LABEL) & ~content.rlike(SEARCH_TAG)
              & F.coalesce(~F.lower(dest).isin(*PLACEHOLDER_DESTINATIONS), F.lit(False)))
-    return msgs.select("thread_id", "turn", dest.alias("destination"), interests.alias("interests"),
+    return msgs.select("thread_id", "turn", "user_id", dest.alias("destination"), interests.alias("interests"),
                        final.alias("is_final"))
 
 
+def travel_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """What travellers want to do where, from the last final summary of each conversation."""
+    return preferences_from(messages(spark, root))
+
+
+def preferences_from(msgs: DataFrame) -> DataFrame:
+    """Per destination and interest: threads, users, and the share of the destination's threads."""
+    final = (summary_fields(msgs).where("is_final").groupBy("thread_id")
+             .agg(F.max_by(F.struct("destination", "interests", "user_id"), "turn").alias("last")))
+    parts = F.transform(F.split(F.lower("last.interests"), ","), strip_py)
+    final = final.select(F.lower("last.destination").alias("destination"), "last.user_id",
+                         F.array_distinct(F.filter(parts, lambda part: part != "")).alias("wishes"))
+    threads = final.groupBy("destination").agg(F.count(F.lit(1)).alias("all_threads"))
+    wanted = (final.select("destination", "user_id", F.explode("wishes").alias("interest"))
+              .groupBy("destination", "interest")
+              .agg(F.count(F.lit(1)).alias("threads"), F.count_distinct("user_id").alias("users")))
+    return wanted.join(threads, "destination").select(
+        "destination", "interest", "threads", "users", (F.col("threads") / F.col("all_threads")).alias("share"))
+
+
 def search_control_tags(spark: SparkSession, root: str) -> DataFrame:
     """Search request, repeat flag, completion flag and cleaned text."""
     msgs = assistant_messages(messages(spark, root))

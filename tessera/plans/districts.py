@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import fold_accents, integer_text, name_key, strip_ws, decimal_comma_number
@@ -213,6 +213,25 @@ def latest_price_rows(prices: DataFrame) -> DataFrame:
                         ["name_key"], ["fetched_at", "page_id", "row_no"], latest=True)
 
 
+def district_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rent price per district and day, its change since the day before it and the day's ranking of rises."""
+    return price_history_from(price_change_table(spark, root), read_table(spark, root, "districts"))
+
+
+def price_history_from(prices: DataFrame, districts: DataFrame) -> DataFrame:
+    """The last page of a UTC day that prices a district decides; within a page its first row does."""
+    named = districts.select("district_id", "name", name_key("name").alias("name_key")).distinct()
+    day = F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone()))
+    daily = (prices.where("price_m2 IS NOT NULL AND fetched_at IS NOT NULL").groupBy("name_key", day.alias("day"))
+             .agg(F.max_by("price_m2", F.struct("fetched_at", "page_id", -F.col("row_no"))).alias("price_m2")))
+    previous = F.lag("price_m2").over(Window.partitionBy("district_id").orderBy("day"))
+    change = 100 * (F.col("price_m2") - F.col("previous_price_m2")) / F.nullif("previous_price_m2", F.lit(0.0))
+    rank = F.rank().over(Window.partitionBy("day").orderBy(F.round("change_pct", 6).desc_nulls_last()))
+    return (daily.join(named, "name_key").withColumn("previous_price_m2", previous).withColumn("change_pct", change)
+            .select("district_id", "day", "name", "price_m2", "previous_price_m2", "change_pct",
+                    F.when(F.col("change_pct").isNotNull(), rank).alias("rise_rank")))
+
+
 # --------------------------------------------------------------- profile ---
 
 def profile_from(districts: DataFrame, schools: DataFrame, places: DataFrame,
