@@ -104,10 +104,10 @@ def user_threads_sorted(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_summary_fields(spark: SparkSession, root: str) -> DataFrame:
     """Destination and interests of assistant summaries, and finality."""
-    return summary_fields(messages(spark, root)).drop("user_id")
+    return summary_fields(messages(spark, root))
 
 
-def summary_fields(msgs: DataFrame) -> DataFrame:
+def summary_fields(msgs: DataFrame, *carry: str) -> DataFrame:
     msgs = assistant_messages(msgs)
     content = F.col("content")
     dest = F.when(content.rlike(r"(?i)Destino Elegido:"), strip_py(F.regexp_extract(content, DEST_RE, 1)))
@@ -115,7 +115,7 @@ def summary_fields(msgs: DataFrame) -> DataFrame:
                        strip_py(F.regexp_extract(content, INTEREST_RE, 1)))
     final = (content.contains(DEST_LABEL) & content.contains(INTEREST_LABEL) & ~content.rlike(SEARCH_TAG)
              & F.coalesce(~F.lower(dest).isin(*PLACEHOLDER_DESTINATIONS), F.lit(False)))
-    return msgs.select("thread_id", "turn", "user_id", dest.alias("destination"), interests.alias("interests"),
+    return msgs.select("thread_id", "turn", *carry, dest.alias("destination"), interests.alias("interests"),
                        final.alias("is_final"))
 
 
@@ -126,7 +126,7 @@ def travel_preferences(spark: SparkSession, root: str) -> DataFrame:
 
 def preferences_from(msgs: DataFrame) -> DataFrame:
     """Per destination and interest: threads, users, and the share of the destination's threads."""
-    final = (summary_fields(msgs).where("is_final").groupBy("thread_id")
+    final = (summary_fields(msgs, "user_id").where("is_final").groupBy("thread_id")
              .agg(F.max_by(F.struct("destination", "interests", "user_id"), "turn").alias("last")))
     parts = F.transform(F.split(F.lower("last.interests"), ","), strip_py)
     final = final.select(F.lower("last.destination").alias("destination"), "last.user_id",
