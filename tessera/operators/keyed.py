@@ -127,44 +127,47 @@ def insert_unique(target: DataFrame, batch: DataFrame, unique_cols: Sequence[str
                   order: Sequence[str | Column], required: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Accept batch rows whose every unique column is free.
 
-    A row is rejected when a required field is missing, when any unique
-    column collides with a stored row, or when it collides with an earlier
-    (by ``order``) batch row that itself passed the stored-row check.  Each
-    unique column is checked with its own equi anti-join, never an OR join.
+    A row is rejected when a required field is missing, when any unique column
+    collides with a stored row, or when it collides with an earlier (by
+    ``order``) batch row that was accepted; a rejected row blocks nobody.  Of
+    identical rows one is accepted.  Null values never collide.
     Returns ``(accepted, rejects)`` with a ``reason`` column on rejects.
+
+    Each round accepts the rows that come first for all their values and drops
+    those that collide with them, so the number of rounds is the length of the
+    longest chain of collisions.  The first row per value is a partial
+    aggregate; a value that many rows share is settled in its first round.
     """
+    session_checkpoint_dir(batch.sparkSession)
     unique_cols = list(unique_cols)
-    b = batch
-    for c in required:
-        b = b.withColumn(f"_miss_{c}", F.col(c).isNull() | (F.col(c).cast("string") == ""))
-    for c in unique_cols:
-        taken = target.select(F.col(c).alias(f"_t_{c}")).where(F.col(f"_t_{c}").isNotNull()).distinct()
-        b = b.join(taken.withColumn(f"_hit_{c}", F.lit(True)), b[c] == taken[f"_t_{c}"], "left").drop(f"_t_{c}")
-    clash_target = reduce(lambda a, x: a | x, [F.coalesce(F.col(f"_hit_{c}"), F.lit(False)) for c in unique_cols])
-    missing = (reduce(lambda a, x: a | x, [F.col(f"_miss_{c}") for c in required])
-               if required else F.lit(False))
-    b = b.withColumn("_pass1", ~clash_target & ~missing)
-    # Among rows that passed the stored-row check, a value already used by an
-    # earlier passing row rejects the later one.  The earliest passing row per
-    # value comes from a partial hash aggregate, so a hot value never has to
-    # be sorted in one task.
-    rank = F.struct(*[(F.col(o) if isinstance(o, str) else o) for o in order])
-    b = b.withColumn("_ord", rank)
-    dups = []
+    missing = reduce(lambda a, x: a | x, [F.col(c).isNull() | (F.col(c).cast("string") == "") for c in required], F.lit(False))
+    rows = batch.withColumn("reason", F.when(missing, F.lit("missing_field")))
     for c in unique_cols:
-        first = (b.where(F.col("_pass1") & F.col(c).isNotNull())
-                 .groupBy(F.col(c).alias(f"_v_{c}")).agg(F.min("_ord").alias(f"_first_{c}")))
-        b = b.join(first, b[c] == first[f"_v_{c}"], "left").drop(f"_v_{c}")
-        dups.append(F.coalesce(F.col("_ord") > F.col(f"_first_{c}"), F.lit(False)))
-    dup = reduce(lambda a, x: a | x, dups)
-    reason = (F.when(missing, F.lit("missing_field"))
-              .when(clash_target, F.lit("taken"))
-              .when(dup, F.lit("duplicate_in_batch")))
-    b = b.withColumn("reason", reason)
-    helper = [c for c in b.columns if c.startswith("_")]
-    accepted = b.where(F.col("reason").isNull()).drop("reason", *helper)
-    rejects = b.where(F.col("reason").isNotNull()).drop(*helper)
-    return accepted, rejects
+        taken = target.select(F.col(c).alias("_value")).where("_value IS NOT NULL").distinct().withColumn("_hit", F.lit(True))
+        rows = (rows.join(taken, F.col(c) == F.col("_value"), "left")
+                .withColumn("reason", F.coalesce("reason", F.when(F.col("_hit"), F.lit("taken")))).drop("_value", "_hit"))
+    # Stored, because row numbers may differ when they are computed again.
+    rows = rows.withColumn("_no", F.monotonically_increasing_id()).checkpoint()
+    rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order], F.col("_no"))
+    waiting = rows.where("reason IS NULL").select("_no", rank.alias("_rank"), *unique_cols)
+    accepted = rows.select("_no").limit(0)
+    while not waiting.isEmpty():
+        first = waiting
+        for c in unique_cols:
+            leaders = (waiting.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_value"))
+                       .agg(F.min_by("_no", "_rank").alias("_leader")))
+            first = (first.join(leaders, F.col(c) == F.col("_value"), "left")
+                     .where("_leader IS NULL OR _leader = _no").drop("_value", "_leader"))
+        first = first.checkpoint()
+        accepted = accepted.union(first.select("_no"))
+        waiting = waiting.join(first.select("_no"), "_no", "left_anti")
+        for c in unique_cols:
+            waiting = waiting.join(first.select(F.col(c).alias("_value")), F.col(c) == F.col("_value"), "left_anti")
+        waiting = waiting.checkpoint()
+    free = rows.where("reason IS NULL")
+    late = free.join(accepted, "_no", "left_anti").withColumn("reason", F.lit("duplicate_in_batch"))
+    rejects = rows.where("reason IS NOT NULL").unionByName(late)
+    return free.join(accepted, "_no", "left_semi").select(*batch.columns), rejects.select(*batch.columns, "reason")
 
 
 def assign_ids(df: DataFrame, order: Sequence[str], start: int = 1, id_col: str = "serial_id",

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.inference import (ExtractiveSummarizer, HashingEmbedder, LengthLevelScorer, course_prompt,
                                          embed, generate, parse_difficulty, parse_experience)
-from tessera.operators.keyed import update_matched
-from tessera.plans.course_files import DEFAULT_DAY, course_lines, day_files
+from tessera.operators.keyed import pick_per_key, update_matched
+from tessera.plans.course_files import course_lines, day_files
 from tessera.plans.recommend import K, POOL, language_ok, level_items
 from tessera.operators.vectors import exact_top_k
 from tessera.sources.csv_lines import validate_lines
@@ -106,17 +106,23 @@ def enrich_courses(records: DataFrame, writer: Factory = ExtractiveSummarizer,
     return out, failed
 
 
-def course_enrichment(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_DAY) -> DataFrame:
-    """The run day's accepted catalogue records, enriched by the models."""
-    accepted, _ = validate_lines(day_files(course_lines(spark, root), run_date))
-    return enrich_courses(accepted)[0]
+def accepted_records(spark: SparkSession, root: str, run_date: dt.date | None) -> DataFrame:
+    """Accepted catalogue records of one day's files, or of all files."""
+    lines = course_lines(spark, root)
+    return validate_lines(lines if run_date is None else day_files(lines, run_date))[0]
+
+
+def course_enrichment(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
+    """Every day's accepted catalogue records, or one day's, enriched by the models."""
+    return enrich_courses(accepted_records(spark, root, run_date))[0]
 
 
 def enrich_profiles(documents: DataFrame, employees: DataFrame, writer: Factory = ExtractiveSummarizer,
                     scorer: Factory = lambda: LengthLevelScorer("experience"), embedder: Factory = HashingEmbedder,
                     stamp: dt.datetime = PROCESSED_AT) -> tuple[DataFrame, DataFrame]:
     """Description, experience level and vector per CV document, applied to
-    the matching employee rows (never inserting).
+    the matching employee rows (never inserting).  A profile for which any
+    model step fails keeps its stored row whole.
 
     ``documents`` has ``employee_id`` and ``text`` (the document's content).
     Returns ``(next_employee_snapshot, unmatched_ids)``.
@@ -126,7 +132,8 @@ def enrich_profiles(documents: DataFrame, employees: DataFrame, writer: Factory
     staged = staged.withColumn("experience_level", parse_experience(F.col("_reply")).cast("bigint"))
     staged = embed(staged, "description", embedder, "embedding")
     staged = _materialise(staged)
-    changes = staged.select("employee_id", "description", "experience_level", "embedding",
+    whole = staged.dropna(subset=["description", "experience_level", "embedding"])
+    changes = whole.select("employee_id", "description", "experience_level", "embedding",
                             F.lit(stamp.isoformat(timespec="seconds")).alias("processed_at"))
     return update_matched(employees, changes, ["employee_id"],
                           ["description", "experience_level", "embedding", "processed_at"], keep_blank=True)
@@ -149,13 +156,12 @@ def recommend_all(courses: DataFrame, people: DataFrame, k: int = K, pool: int =
                     F.round("similarity", 4).alias("similarity")))
 
 
-def course_recommendation_job(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_DAY) -> DataFrame:
+def course_recommendation_job(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     """Daily files -> validated records -> enriched courses -> ten course
-    recommendations for every employee profile."""
-    accepted, _ = validate_lines(day_files(course_lines(spark, root), run_date))
-    enriched, _ = enrich_courses(accepted)
+    recommendations for every employee profile.  A course counts as last loaded."""
+    enriched, _ = enrich_courses(accepted_records(spark, root, run_date))
     catalogue = read_table(spark, root, "courses").select("course_id", "course_langs")
-    latest = enriched.dropDuplicates(["course_id"]).join(catalogue, "course_id", "left")
+    latest = pick_per_key(enriched, ["course_id"], ["load_date"], latest=True).join(catalogue, "course_id", "left")
     people = read_table(spark, root, "employees")
     people = embed(people.drop("embedding"), "description", HashingEmbedder, "embedding")
     return recommend_all(latest, people)
