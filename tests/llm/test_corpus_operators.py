@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -185,6 +186,34 @@ def test_licence_notices(spark):
     assert license_scan.align(list("abcxde"), list("acbde")) in ([(0, 0), (1, 2), (4, 3), (5, 4)], [(0, 0), (2, 1), (4, 3), (5, 4)])
 
 
+@pytest.mark.parametrize("licence, text", [
+    ("GPL-3.0", "Foo is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as "
+                "published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation; version 2 of the License."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or <br> modify it under the terms of the GNU Lesser General "
+                 "Public <br> License as published by the Free Software Foundation; either <br> version 2.1 of the License, or (at your "
+                 "option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+                 "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-SA-3.0", "licensed under the Creative Commons Attribution-Noncommercial-Share Alike 3.0 Unported License"),
+    ("CC-BY-ND-4.0", "Text is licensed under CC BY-ND 4.0"),
+    ("CC0-1.0", "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to Foo."),
+    ("Apache-2.0", "The ASF licenses this file to You under the Apache License, Version 2.0 (the License)"),
+    ("MIT", "Released last year, with all of its data, under the terms of the MIT license"),
+    ("BSD", "Released under the BSD License"),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License (GPL), version 3"),
+    ("GPL", "It is licensed under the GNU General Public License. See section 3."),
+    ("All-rights-reserved", "(c) 2020 Foo. All Rights Reserved."),
+    (None, "The film was released under the label of the MIT press. General software of the public is free to license."),
+])
+def test_common_licence_wordings(licence, text):
+    hashes = license_scan.find_words(pa.array([text]), license_scan.GAPS, fold=True).hashes()
+    scanner = license_scan.Scanner(license_scan.TEMPLATES, 0.8)
+    assert [n[0] for n in scanner.scan(hashes, scanner.candidates(hashes))] == ([licence] if licence else [])
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, prose(i, 30) + (" you grobnik, " if i % 3 == 0 else " ") + prose(i + 500, 30), int(i % 3 == 0)) for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
