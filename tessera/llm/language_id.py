@@ -26,9 +26,9 @@ ORDER = 4
 UNKNOWN = "und"
 GAPS = separators(bytes(c for c in range(128) if not chr(c).isalpha()))
 SLICE = 2 << 20
-#: N-grams rarer than this share of a language's text are left to the lower orders,
-#: so a model has at most the reciprocal number of them, whatever the corpus.
-LEAST_SHARE = 1 / 400_000
+#: N-grams of each order that a language's model stores at most, which bounds its memory.
+#: The probability of rarer ones goes to the next lower order.
+MOST_GRAMS = 400_000
 # Characters after which a text's language counts as certain as its entropies differ.
 FULL_WEIGHT = 40
 
@@ -91,22 +91,19 @@ class CharacterModel:
     floor: float
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order]
-        model = cls([], [], [], [], 1 / (len(np.unique(grams & np.uint64(0xFFFF))) + 1))
-        for n in range(ORDER, 0, -1):
-            once, twice = int((counts == 1).sum()), int((counts == 2).sum())
-            discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
-            contexts, place = np.unique(grams >> np.uint64(16), return_inverse=True)
-            total = np.bincount(place, counts)
-            model.grams.insert(0, grams)
-            model.direct.insert(0, (counts - discount) / total[place])
-            model.contexts.insert(0, contexts)
-            model.weights.insert(0, discount * np.bincount(place) / total)
-            # Lower orders count in how many contexts an n-gram occurs, not how often.
-            if n > 1:
-                grams, counts = np.unique(grams & np.uint64((1 << 16 * (n - 1)) - 1), return_counts=True)
+    def fit(cls, orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, float]], characters: int) -> "CharacterModel":
+        """From the stored n-grams of each order, their counts, the totals of their contexts over all n-grams, and the discount."""
+        model = cls([], [], [], [], 1 / (characters + 1))
+        for grams, counts, totals, discount in orders:
+            order = np.argsort(grams)
+            grams, counts, totals = grams[order], counts[order], totals[order]
+            contexts, first, place = np.unique(grams >> np.uint64(16), return_index=True, return_inverse=True)
+            model.grams.append(grams)
+            model.direct.append((counts - discount) / totals)
+            model.contexts.append(contexts)
+            # The lower order gets what is discounted and what belongs to n-grams that are not stored.
+            rest = totals[first] - np.bincount(place, counts, len(contexts)) + discount * np.bincount(place, minlength=len(contexts))
+            model.weights.append(rest / totals[first])
         return model
 
     def log_probability(self, grams: np.ndarray) -> np.ndarray:
@@ -119,10 +116,79 @@ class CharacterModel:
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), other)
     place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[place] == wanted, values[place], other)
 
 
+def _all_orders(counts: DataFrame) -> DataFrame:
+    """Counts (size, lang, gram, n) of the n-grams of every order.
+
+    Lower orders count in how many contexts an n-gram occurs, not how often.
+    """
+    out = order = counts.select(F.lit(ORDER).alias("size"), "lang", "gram", "n")
+    for size in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 16 * size) - 1))
+        order = order.groupBy("lang", shorter.alias("gram")).agg(F.count("*").alias("n")).select(
+            F.lit(size).alias("size"), "lang", "gram", "n")
+        out = out.union(order)
+    return out
+
+
+def _fit_models(counts: DataFrame) -> dict[str, CharacterModel]:
+    grams = _all_orders(counts).checkpoint()
+    # Eight levels for each doubling of a count.
+    level = F.floor(F.log2("n") * 8).cast("int")
+    levels = grams.groupBy("size", "lang", level.alias("level")).agg(
+        F.count("*").alias("types"), F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).collect()
+    discounts, least, types = {}, [], {}
+    for key in sorted({(r["size"], r.lang) for r in levels}):
+        own = sorted((r for r in levels if (r["size"], r.lang) == key), key=lambda r: -r.level)
+        once, twice = sum(r.once for r in own), sum(r.twice for r in own)
+        discounts[key] = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
+        types[key] = sum(r.types for r in own)
+        upto = np.cumsum([r.types for r in own])
+        stored = int(np.searchsorted(upto, MOST_GRAMS, "right"))
+        least.append((*key, own[stored - 1].level if stored else own[0].level + 1))
+    if not least:
+        return {}
+    limits = grams.sparkSession.createDataFrame(least, "size int, lang string, least int")
+    stored = F.when(level >= F.col("least"), F.struct("gram", "n"))
+    table = (grams.join(F.broadcast(limits), ["size", "lang"])
+             .groupBy("size", "lang", F.shiftrightunsigned("gram", 16).alias("context"))
+             .agg(F.sum("n").alias("total"), F.collect_list(stored).alias("stored"))
+             .select("size", "lang", "total", F.explode("stored").alias("g")).select("size", "lang", "g.gram", "g.n", "total").toArrow())
+    models = {}
+    for name in sorted({lang for _, lang in types}):
+        mine, orders = table.filter(pc.equal(table.column("lang"), name)), []
+        for size in range(1, ORDER + 1):
+            part = mine.filter(pc.equal(mine.column("size"), size))
+            gram, n, total = (part.column(c).to_numpy() for c in ("gram", "n", "total"))
+            orders.append((gram.view(np.uint64), n, total, discounts[size, name]))
+        models[name] = CharacterModel.fit(orders, types[1, name])
+    return models
+
+
+def _entropies(counts: DataFrame, models: dict[str, CharacterModel]) -> dict[str, dict[str, float]]:
+    """Cross-entropy per character of each model on the texts of each language."""
+    shared = counts.sparkSession.sparkContext.broadcast(models)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs, grams, n = batch.column(0), batch.column(1).to_numpy().view(np.uint64), batch.column(2).to_numpy()
+            for name, model in shared.value.items():
+                loss = pa.array(-n * model.log_probability(grams))
+                yield pa.RecordBatch.from_arrays([langs, pa.array([name] * len(n), pa.string()), loss, batch.column(2)],
+                                                 names=["lang", "model", "loss", "n"])
+
+    rows = counts.select("lang", "gram", "n").mapInArrow(measure, "lang string, model string, loss double, n long")
+    out: dict[str, dict[str, float]] = {name: {} for name in models}
+    for r in rows.groupBy("lang", "model").agg((F.sum("loss") / F.sum("n")).alias("entropy")).collect():
+        out[r.model][r.lang] = r.entropy
+    return out
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, tuple[CharacterModel, float]]:
     """A model for each language, with the highest cross-entropy at which it accepts a text.
 
@@ -131,19 +197,11 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
     """
     session_checkpoint_dir(labelled.sparkSession)
     counts = count_grams(labelled, text, lang).checkpoint()
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= F.col("total") * LEAST_SHARE).select("lang", "gram", "n")
-    table = kept.toArrow()
-    data = {}
-    for name in sorted(table.column("lang").unique().to_pylist()):
-        own = table.filter(pc.equal(table.column("lang"), name))
-        data[name] = own.column("gram").to_numpy().view(np.uint64), own.column("n").to_numpy()
-    models = {name: CharacterModel.fit(*x) for name, x in data.items()}
+    models = _fit_models(counts)
     out = {}
-    for name, model in models.items():
-        entropy = {other: -float(np.average(model.log_probability(g), weights=n)) for other, (g, n) in data.items()}
+    for name, entropy in _entropies(counts, models).items():
         own = entropy.pop(name)
-        out[name] = model, (own + min(entropy.values(), default=3 * own)) / 2
+        out[name] = models[name], (own + min(entropy.values(), default=3 * own)) / 2
     return out
 
 

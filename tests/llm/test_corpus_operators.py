@@ -229,3 +229,20 @@ def test_languages_on_held_out_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
     got = language_id.identify(docs.where("doc_id >= 40"), language_id.train(docs.where("doc_id < 40"))).collect()
     assert all(r.lang_pred == (r.lang if r.doc_id < 90 else "und") and 0 <= r.score <= 1 for r in got)
+
+
+@pytest.mark.parametrize("most", [400_000, 6])
+def test_rare_characters_count_in_large_texts(spark, monkeypatch, most):
+    monkeypatch.setattr(language_id, "MOST_GRAMS", most)
+    rows = [("kalo miru " * 50_000, "aa"), ("tenz kali", "aa")]
+    model, _ = language_id.train(spark.createDataFrame(rows, "text string, lang string"))["aa"]
+
+    def code(text):
+        return sum(ord(c) << 16 * i for i, c in enumerate(reversed(text)))
+
+    assert (code("tenz") in model.grams[3].tolist()) == (most > 6)
+    letters = sorted({c for text, _ in rows for c in text})
+    assert model.floor == 1 / (len(letters) + 1)
+    for context in ("   ", "kal", "ten", "xyz"):
+        p = np.exp(model.log_probability(np.array([code(context + c) for c in [*letters, "?"]], np.uint64)))
+        assert abs(p.sum() - 1) < 1e-9
