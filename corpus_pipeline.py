@@ -42,9 +42,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no more than a small part of their words with evaluation items."""
-    found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return found.where(~decontamination.is_contaminated()).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Documents that share no more than a small part of their words with evaluation items, without that part."""
+    found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark")).where(~decontamination.is_contaminated())
+    clean = F.when(F.size("spans") > 0, decontamination.cut_spans()).otherwise(F.col("text"))
+    return _rewritten(docs, found.withColumn("text", clean))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
