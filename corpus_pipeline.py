@@ -35,10 +35,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    later = (simhash.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-             .select(F.col("doc_id").alias("__later")))
-    return docs.join(later, F.col("doc_id") == F.col("__later"), "left_anti")
+    """One document of each near-duplicate group: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by a number of their own, since ids may be missing or
+    shared.  It is stored, so that it stays the same whenever the rows are read.
+    """
+    folder = job_folder(spark, "numbered")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    # Structs are ordered by their first field, then the next: rows without an id come last.
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")
+    later = (simhash.near_duplicates(numbered.select(key.alias("key"), "text"), "key")
+             .where(F.col("key.__row") != F.col("component_id.__row")).select("key.__row"))
+    return numbered.join(later, "__row", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

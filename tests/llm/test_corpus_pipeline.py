@@ -19,3 +19,13 @@ def test_long_documents_lose_the_passages_of_items(spark, scratch):
     cut = long.replace(item, "")
     assert kept.schema == docs.schema
     assert sorted(map(tuple, kept.collect())) == [(1, cut, len(cut)), (3, "clean text", 10), (4, None, None)]
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    a, b, c = (words(x, 60) for x in "abc")
+    rows = [(None, a), (None, a), (3, b), (3, b), (None, b), (7, b), (None, c), (9, c), (3, "another text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == sorted(
+        [(None, a), (3, b), (9, c), (3, "another text")], key=lambda r: r[1])
