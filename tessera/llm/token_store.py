@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -196,14 +197,18 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int,
     ordered.mapInArrow(shards, SHARD_SCHEMA).write.option("compression", "zstd").parquet(folder)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document of a token folder: doc_id, ``start`` (ids of all documents before it),
-    ``n_tokens`` and ``token_ids`` as little-endian unsigned 32-bit numbers."""
+def _placed_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored shards with ``part_start``, the ids of all partitions before theirs."""
     stored = spark.read.parquet(folder)
     # One row per written partition, however many documents there are.
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select("part", before.alias("part_start"))
+    return stored.join(F.broadcast(parts.select("part", before.alias("part_start"))), "part")
+
+
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document of a token folder: doc_id, ``start`` (ids of all documents before it),
+    ``n_tokens`` and ``token_ids`` as little-endian unsigned 32-bit numbers."""
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -220,6 +225,43 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                          pa.array([data[4 * ends[k]:4 * ends[k + 1]] for k in some], pa.binary())],
                         names=["doc_id", "start", "n_tokens", "token_ids"])
 
-    return stored.join(F.broadcast(parts), "part").mapInArrow(
+    return _placed_shards(spark, folder).mapInArrow(
         documents, "doc_id long, start long, n_tokens long, token_ids binary")
 
+
+def _ask_shards(shards: DataFrame, answer: Callable[[WaveletMatrix, int], Iterator[tuple[int, int]]], names: list[str]) -> DataFrame:
+    """Pairs of numbers that ``answer`` gives for each shard's matrix and the position of its first id."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                pairs = answer(WaveletMatrix(row["n_tokens"], row["width"], row["zeros"], row["planes"], row["ranks"]), row["start"])
+                while some := list(islice(pairs, 10_000)):
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*some)], names=names)
+
+    start = (F.col("part_start") + F.col("before")).alias("start")
+    return shards.select(start, "n_tokens", "width", "zeros", "planes", "ranks").mapInArrow(ask, ", ".join(f"{n} long" for n in names))
+
+
+def count_token(spark: SparkSession, folder: str, token_id: int) -> int:
+    """How often an id occurs in a token folder."""
+    counts = _ask_shards(_placed_shards(spark, folder), lambda m, start: iter([(start, m.rank(token_id, m.n))]), ["start", "n"])
+    return counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+
+def find_token(spark: SparkSession, folder: str, token_id: int) -> DataFrame:
+    """Each occurrence of an id: its ``position`` among all ids of a token folder, and ``token_id``."""
+    def places(m: WaveletMatrix, start: int) -> Iterator[tuple[int, int]]:
+        return ((start + m.select(token_id, k), token_id) for k in range(m.rank(token_id, m.n)))
+
+    return _ask_shards(_placed_shards(spark, folder), places, ["position", "token_id"])
+
+
+def tokens_between(spark: SparkSession, folder: str, first: int, stop: int) -> DataFrame:
+    """``position`` and ``token_id`` from position ``first`` up to, not including, ``stop``."""
+    def ids(m: WaveletMatrix, start: int) -> Iterator[tuple[int, int]]:
+        return ((p, m.access(p - start)) for p in range(max(first, start), min(stop, start + m.n)))
+
+    start = F.col("part_start") + F.col("before")
+    asked = _placed_shards(spark, folder).where((start < stop) & (start + F.col("n_tokens") > first))
+    return _ask_shards(asked, ids, ["position", "token_id"])

@@ -134,6 +134,18 @@ def test_token_files_keep_order_and_offsets(spark, documents, scratch):
         start += r.n_tokens
 
 
+def test_stored_tokens_are_counted_found_and_fetched(spark, documents, scratch):
+    token_store.write_tokens(documents, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), scratch + "/t", 2)
+    rows = token_store.read_tokens(spark, scratch + "/t").orderBy("start").collect()
+    ids = np.frombuffer(b"".join(r.token_ids for r in rows), "<u4").tolist()
+    for value in (2, ids[0], 49_999_999):
+        places = [i for i, x in enumerate(ids) if x == value]
+        assert token_store.count_token(spark, scratch + "/t", value) == len(places)
+        assert sorted(r.position for r in token_store.find_token(spark, scratch + "/t", value).collect()) == places
+    some = token_store.tokens_between(spark, scratch + "/t", 250, 900).collect()
+    assert sorted(map(tuple, some)) == list(enumerate(ids))[250:900]
+
+
 def test_near_duplicates_equal_all_pairs(documents):
     marks = {i: simhash.fingerprint(t) for i, t in texts_of(documents).items()}
     text = "the quick Brown fox jumps"
