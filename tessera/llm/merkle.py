@@ -181,8 +181,8 @@ def prove(leaves: DataFrame, id_col: str = "doc_id", tree: str = "lang", leaf: s
     top = forest[-1].select("tree", "pos", nothing.alias("before"), nothing.alias("after"))
     outer = _paths(forest[:-1], top).select(F.col("pos").alias("tree"), F.lit(0).cast("long").alias("pos"), "before", "after")
     outer = _paths(tiers[1:-1], outer)
-    roots = (subroots.select("tree", F.col("pos").alias("of"), F.col("node").alias("subroot"))
-             .join(forest[-1].select("tree", F.col("node").alias("root")), "tree").drop("tree"))
+    root = forest[-1].first()
+    roots = subroots.select(F.col("pos").alias("of"), F.col("node").alias("subroot"), F.lit(root and root["node"]).alias("root"))
     outer = outer.join(roots, F.col("tree") == F.col("of")).drop("of")
 
     schema = "id string, leaf string, subroot string, root string, proof_sha256 string, folded_root string"
