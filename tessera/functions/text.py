@@ -86,7 +86,9 @@ def json_value(text: str) -> Column:
     """The JSON value in column ``text``; null unless the whole text is one value.
 
     Spark's parser ignores what follows the first value, so the text is read as
-    the only element of a list.
+    the first of two elements of a list.  The second, a checksum of the text, is
+    found in its place only if the text is exactly one value.
     """
-    items = F.expr(f"try_variant_get(try_parse_json(concat('[', {text}, ']')), '$', 'array<variant>')")
-    return F.when(F.size(items) == 1, F.get(items, 0))
+    items = F.expr(f"try_variant_get(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')), '$', 'array<variant>')")
+    whole = F.try_variant_get(F.get(items, 1), "$", "bigint") == F.xxhash64(text)
+    return F.when((F.size(items) == 2) & whole, F.get(items, 0))

@@ -207,21 +207,21 @@ def research_context(spark: SparkSession, root: str) -> DataFrame:
         F.expr("filter(transform(try_variant_get(_v, '$.sources', 'array<variant>'), "
                "s -> try_variant_get(s, '$.url', 'string')), u -> u IS NOT NULL AND u <> '')").alias("urls"))
     status = (F.when(F.col("analysis").isNotNull() & (F.col("analysis") != ""), "success")
-              .when(F.col("error").isNotNull(), "failed_research").otherwise("no_data"))
+              .when(F.col("error") != "", "failed_research").otherwise("no_data"))
     labelled = fields.withColumn("status", status)
     # Per (thread, interest): the first position and the latest result.
     per_interest = labelled.groupBy("thread_id", "interest").agg(
         F.min("turn").alias("pos"),
         F.max_by(F.struct("status", "analysis", "error", "urls"), F.col("turn")).alias("r"))
     part = F.concat(
-        F.lit("\n## Investigación sobre "), F.upper("interest"), F.lit(":"),
+        F.lit("\n\n## Investigación sobre "), F.upper("interest"), F.lit(":"),
         F.when(F.col("r.status") == "success",
                F.concat(F.lit("\n"), F.col("r.analysis"),
                         F.when(F.size(F.coalesce(F.col("r.urls"), F.array())) > 0,
                                F.concat(F.lit("\nFuentes principales para "), F.col("interest"), F.lit(": "),
                                         F.array_join(F.col("r.urls"), ", "))).otherwise(F.lit(""))))
         .when(F.col("r.status") == "failed_research", F.concat(F.lit(" "), F.col("r.error")))
-        .otherwise(F.lit(" No se encontró información detallada.")))
+        .otherwise(F.lit(" No se encontró análisis de Firecrawl.")))
     pieces = per_interest.select("thread_id", "pos", part.alias("part"),
                                  (F.col("r.status") == "success").cast("int").alias("ok"))
     g = pieces.groupBy("thread_id").agg(

@@ -76,39 +76,23 @@ def test_session_history(case):
     assert rows_of(C.session_history(spark, root)) == sorted(want, key=repr)
 
 
-def test_research_context(case):
-    spark, root, msgs = case
-    want = []
-    for tid, g in msgs[msgs.role == "tool"].groupby("thread_id"):
-        data = {}
-        for r in g.itertuples():
-            try:
-                obj = json.loads(r.content)
-            except ValueError:
-                continue
-            if not isinstance(obj, dict):
-                continue
-            interest = obj.get("interest") or "desconocido"
-            fa, err = obj.get("final_analysis"), obj.get("error")
-            status = ("success" if isinstance(fa, str) and fa else
-                      "failed_research" if err is not None else "no_data")
-            urls = [s.get("url") for s in obj.get("sources") or [] if isinstance(s, dict) and s.get("url")]
-            data[interest] = (status, fa, err, urls)
-        if not data:
-            continue
-        text = "INVESTIGACIÓN PARA ITINERARIO:"
-        for interest, (status, fa, err, urls) in data.items():
-            text += f"\n## Investigación sobre {interest.upper()}:"
-            if status == "success":
-                text += "\n" + fa + (f"\nFuentes principales para {interest}: {', '.join(urls)}" if urls else "")
-            elif status == "failed_research":
-                text += " " + str(err)
-            else:
-                text += " No se encontró información detallada."
-        if len(text) > 28000:
-            text = text[:28000] + "\n... (contexto truncado)"
-        want.append((tid, len(data), sum(v[0] == "success" for v in data.values()), text))
-    assert rows_of(C.research_context(spark, root)) == sorted(want, key=repr)
+def test_research_context(spark, scratch):
+    found = '{"interest": "arte", "final_analysis": "Museos.", "sources": [{"url": "u1"}, {"url": ""}, {"url": "u2"}]}'
+    results = [("a", 1, "tool", '{"interest": "arte", "error": "lento"}'), ("a", 2, "tool", '{"final_analysis": "", "error": ""}'),
+               ("a", 3, "tool", '{"interest": "vino", "error": "sin red"}'), ("a", 4, "tool", found), ("a", 4, "tool", found),
+               ("a", 5, "user", '{"interest": "mar"}'), ("a", 6, "tool", '{"interest": "mar"}]'), ("a", 7, "tool", "[1]"),
+               ("b", 0, "tool", '{"interest": "sol", "final_analysis": "%s"}' % ("x" * 30000)), ("c", 0, "tool", "nada")]
+    (spark.createDataFrame(results, "thread_id string, turn int, role string, content string")
+     .write.parquet(f"{scratch}/chat_messages.parquet"))
+    got = {r.thread_id: r for r in C.research_context(spark, scratch).collect()}
+    assert sorted(got) == ["a", "b"]
+    assert (got["a"].results, got["a"].successes) == (3, 1)
+    assert got["a"].context == ("INVESTIGACIÓN PARA ITINERARIO:"
+                                "\n\n## Investigación sobre ARTE:\nMuseos.\nFuentes principales para arte: u1, u2"
+                                "\n\n## Investigación sobre DESCONOCIDO: No se encontró análisis de Firecrawl."
+                                "\n\n## Investigación sobre VINO: sin red")
+    assert len(got["b"].context) == 28000 + len("\n... (contexto truncado)")
+    assert got["b"].context.endswith("xx\n... (contexto truncado)")
 
 
 def answers(spark, folder, job, *texts):
