@@ -27,12 +27,6 @@ def strip_ws(c: str | Column, nbsp: bool = False) -> Column:
     return F.regexp_replace(col_of(c), f"^{ws}+|{ws}+$", "")
 
 
-def blank_to_null(c: str | Column) -> Column:
-    """Null when the trimmed text is empty."""
-    t = strip_ws(c)
-    return F.when(t == "", F.lit(None)).otherwise(t)
-
-
 def _accent_table() -> tuple[str, str]:
     """Accented Latin letters and their ASCII base letters.
 

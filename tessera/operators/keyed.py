@@ -1,8 +1,8 @@
 """Keyed table maintenance on immutable snapshots.
 
-Plain Parquet tables cannot be updated in place, so every operator here takes
-the current snapshot and returns the next one; a sink then writes it as a new
-version.  Picking one row per key is done with ``min``/``max`` over a struct
+Plain Parquet tables cannot be updated in place, so the operators here take
+the current snapshot and return the next one; ``sources.versions`` stores it as
+a new version.  Picking one row per key is done with ``min``/``max`` over a struct
 (the ordering columns first), which Spark computes as a partial hash
 aggregate: each task combines its rows before the shuffle, so a key holding a
 large share of the rows never lands whole in one task.  Struct ordering puts
@@ -46,36 +46,6 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in _cols(keys)])
 
 
-def insert_ignore(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                  order: Sequence[str | Column]) -> DataFrame:
-    """``INSERT .. ON CONFLICT DO NOTHING``: stored rows win, then the first
-    batch row per key by ``order``."""
-    keys = _cols(keys)
-    first = pick_per_key(batch, keys, order)
-    new = first.join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(new)
-
-
-def append_unseen(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append batch rows whose key is not stored yet (null keys equal).
-
-    Duplicates within the batch all survive.
-    """
-    stored = target.select(*_cols(keys)).distinct()
-    new = batch.join(stored, null_safe_on(batch, stored, keys), "left_anti")
-    return target.unionByName(new)
-
-
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-           order: Sequence[str | Column]) -> DataFrame:
-    """``INSERT .. ON CONFLICT DO UPDATE``: the greatest batch row per key by
-    ``order`` replaces every non-key column of the stored row."""
-    keys = _cols(keys)
-    latest = pick_per_key(batch, keys, order, latest=True)
-    kept = target.join(latest.select(*keys), keys, "left_anti")
-    return kept.unionByName(latest)
-
-
 def update_matched(target: DataFrame, changes: DataFrame, keys: Sequence[str],
                    columns: Sequence[str], keep_blank: bool = False) -> tuple[DataFrame, DataFrame]:
     """Set ``columns`` of stored rows from ``changes`` by key; never insert.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators.keyed import check_load, delete_keys, pick_per_key
 from tessera.sources.csv_lines import COURSE_FIELDS, base_name, read_records, validate_lines
 from tessera.sources.tables import read_table
+from tessera.sources.versions import StoredTable, open_table
 
 DEFAULT_DAY = dt.date(2026, 3, 2)
 
@@ -24,29 +25,28 @@ def day_files(lines: DataFrame, run_date: dt.date) -> DataFrame:
     return lines.where(base_name(F.col("file_name")) == name)
 
 
-def course_daily_load(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_DAY) -> DataFrame:
-    """Accepted records of the run day's files."""
-    accepted, _ = validate_lines(day_files(course_lines(spark, root), run_date))
-    return accepted
+def course_daily_load(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_DAY, table: str | None = None,
+                      day_only: bool = False) -> DataFrame:
+    """Load the run day's files into the course table and return the accepted records.
 
-
-def run_daily_load(spark: SparkSession, root: str, run_date: dt.date, target: str, rejects_path: str,
-                   day_partition_only: bool = False) -> int:
-    """Validate the day's files, quarantine rejects, check and write the load.
-
-    The course table is partitioned by ``load_date``; by default the whole
-    table is replaced, with ``day_partition_only`` only the partitions the
-    load touches (dynamic partition overwrite).  Returns the loaded rows.
+    Rejected lines go to ``<table>/rejects``, in place of those of an earlier run
+    over the same files.  The load must have rows and all columns.  By default it
+    replaces the whole table, with ``day_only`` just the load dates that it holds;
+    the table is partitioned by load date.
     """
     accepted, rejects = validate_lines(day_files(course_lines(spark, root), run_date))
-    accepted = accepted.persist()
-    n = check_load(accepted, COURSE_FIELDS)
-    rejects.write.mode("overwrite").parquet(f"{rejects_path}/run_date={run_date}")
-    writer = accepted.write.partitionBy("load_date").option(
-        "partitionOverwriteMode", "dynamic" if day_partition_only else "static")
-    writer.mode("overwrite").parquet(target)
-    accepted.unpersist()
-    return n
+    stored = open_table(spark, table, "courses")
+    StoredTable(spark, f"{stored.path}/rejects").replace_groups(rejects, ["file_name"])
+    # The checked rows are those that are stored, so they are written before they are published.
+    staged = StoredTable(spark, f"{stored.path}/staged")
+    staged.replace(accepted)
+    load = staged.read()
+    check_load(load, COURSE_FIELDS)
+    if day_only:
+        stored.replace_groups(load, ["load_date"], ["load_date"])
+    else:
+        stored.replace(load, ["load_date"])
+    return load
 
 
 def course_csv_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -97,8 +97,8 @@ def course_load_date_filter(spark: SparkSession, root: str, day: dt.date = DEFAU
             .where(F.col("derived_load_date") == F.lit(day)))
 
 
-def inactive_course_removal(spark: SparkSession, root: str) -> DataFrame:
-    """Courses minus those whose latest accepted line marks them inactive."""
+def inactive_course_removal(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the next course table: courses minus those whose latest accepted line marks them inactive."""
     accepted, _ = validate_lines(course_lines(spark, root))
     latest = pick_per_key(accepted.select("training_object_id", "load_date", "file_name", "line_no", "training_active"),
                           ["training_object_id"], ["load_date", "file_name", "line_no"], latest=True)
@@ -106,4 +106,6 @@ def inactive_course_removal(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("training_object_id").alias("course_id"))
     courses = read_table(spark, root, "courses").select("course_id", "title", "language", "hours", "level_min",
                                                         "level_max")
-    return delete_keys(courses, inactive, ["course_id"])
+    stored = open_table(spark, table, "active_courses")
+    stored.replace(delete_keys(courses, inactive, ["course_id"]))
+    return stored.read()

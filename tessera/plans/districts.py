@@ -17,6 +17,7 @@ from tessera.operators.keyed import assign_ids, insert_with_parent, pick_per_key
 from tessera.operators.spatial import assign_polygon
 from tessera.sources.html import cell, first_table_rows
 from tessera.sources.tables import read_table
+from tessera.sources.versions import StoredTable, open_table
 
 NO_DISTRICT = "Sin distrito"
 NO_FUNDING = "No especificado"
@@ -26,10 +27,11 @@ REGIMES = ("PÚBLICO", "PRIVADO", "CONCERTADO")
 
 # ---------------------------------------------------------------- bridge ---
 
-def postcode_bridge(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (postcode, district_id) pairs from each district's list."""
-    districts = read_table(spark, root, "districts")
-    return bridge_from(districts)
+def postcode_bridge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the bridge table: distinct (postcode, district_id) pairs from each district's list."""
+    stored = open_table(spark, table, "postcode_bridge")
+    stored.replace(bridge_from(read_table(spark, root, "districts")))
+    return stored.read()
 
 
 def bridge_from(districts: DataFrame) -> DataFrame:
@@ -59,9 +61,13 @@ def split_school_register(schools: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejects
 
 
-def school_register_clean(spark: SparkSession, root: str) -> DataFrame:
-    """Current, validated row per school."""
-    return split_school_register(read_table(spark, root, "schools"))[0]
+def school_register_clean(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Replace the school table by the current, validated row per school; the other rows go to ``<table>/rejects``."""
+    stored = open_table(spark, table, "schools")
+    clean, rejects = split_school_register(read_table(spark, root, "schools"))
+    StoredTable(spark, f"{stored.path}/rejects").replace(rejects)
+    stored.replace(clean)
+    return stored.read()
 
 
 def school_register_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -69,21 +75,23 @@ def school_register_rejects(spark: SparkSession, root: str) -> DataFrame:
     return split_school_register(read_table(spark, root, "schools"))[1]
 
 
-def school_first_load(spark: SparkSession, root: str) -> DataFrame:
+def school_first_load(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Insert-ignore load of the register, batches applied by ``loaded_at``.
 
     Applying insert-ignore batches in ascending order keeps, per key, the
     first row of the earliest batch; that closed form is one partial hash
     aggregate instead of one job per batch.
     """
-    schools = read_table(spark, root, "schools")
-    return pick_per_key(schools, ["school_id"], ["loaded_at", "name", "postcode", "regime"])
+    stored = open_table(spark, table, "schools")
+    stored.insert_ignore(read_table(spark, root, "schools"), ["school_id"], ["loaded_at", "name", "postcode", "regime"])
+    return stored.read()
 
 
-def school_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert load of the register: the latest row per school wins."""
-    schools = read_table(spark, root, "schools")
-    return pick_per_key(schools, ["school_id"], ["loaded_at", "name", "postcode", "regime"], latest=True)
+def school_latest_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert load of the register: the latest row per school replaces the stored one."""
+    stored = open_table(spark, table, "schools")
+    stored.upsert(read_table(spark, root, "schools"), ["school_id"], ["loaded_at", "name", "postcode", "regime"])
+    return stored.read()
 
 
 def split_school_parents(schools: DataFrame, districts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,14 +102,16 @@ def split_school_parents(schools: DataFrame, districts: DataFrame) -> tuple[Data
     return accepted.select(*schools.columns), orphans.drop("_fk")
 
 
-def school_postcode_parent_check(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted school rows (postcode trimmed); orphans via split_school_parents."""
-    return split_school_parents(read_table(spark, root, "schools"), read_table(spark, root, "districts"))[0]
+def school_postcode_parent_check(spark: SparkSession, root: str, orphans: str | None = None) -> DataFrame:
+    """Accepted school rows (postcode trimmed); the others replace the table ``orphans``."""
+    accepted, lost = split_school_parents(read_table(spark, root, "schools"), read_table(spark, root, "districts"))
+    open_table(spark, orphans, "orphan_schools").replace(lost)
+    return accepted
 
 
 def school_serial_ids(spark: SparkSession, root: str) -> DataFrame:
     """SERIAL-style ids over the clean register in (loaded_at, school_id) order."""
-    return assign_ids(school_register_clean(spark, root), ["loaded_at", "school_id"])
+    return assign_ids(split_school_register(read_table(spark, root, "schools"))[0], ["loaded_at", "school_id"])
 
 
 def regime_code(c: str = "regime"):
@@ -120,7 +130,7 @@ def school_regime_recode(spark: SparkSession, root: str) -> DataFrame:
 
 def district_school_lists(spark: SparkSession, root: str) -> DataFrame:
     """Per postcode, the clean schools there as a list sorted by school_id."""
-    clean = school_register_clean(spark, root)
+    clean, _ = split_school_register(read_table(spark, root, "schools"))
     return (clean.groupBy("postcode")
             .agg(F.sort_array(F.collect_list(F.struct("school_id", "name", "regime"))).alias("schools"))
             .select("postcode", F.size("schools").cast("bigint").alias("count"), "schools"))
@@ -261,7 +271,14 @@ def profile_from(districts: DataFrame, schools: DataFrame, places: DataFrame,
           for c in ("public_schools", "private_schools", "concerted_schools")])
 
 
-def district_profile(spark: SparkSession, root: str) -> DataFrame:
+def district_profile(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the profile table, replacing the previous one."""
+    stored = open_table(spark, table, "district_profile")
+    stored.replace(current_profile(spark, root))
+    return stored.read()
+
+
+def current_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_from(read_table(spark, root, "districts"), read_table(spark, root, "schools"),
                         read_table(spark, root, "places"), read_table(spark, root, "price_pages"))
 
@@ -282,7 +299,7 @@ def affordable_from(profile: DataFrame, incomes: DataFrame, ratio: float = 0.4)
 def affordable_districts(spark: SparkSession, root: str, incomes: Sequence[float] = (2000.0,),
                          ratio: float = 0.4) -> DataFrame:
     incomes_df = spark.createDataFrame([(float(i),) for i in incomes], "income double")
-    return affordable_from(district_profile(spark, root), incomes_df, ratio)
+    return affordable_from(current_profile(spark, root), incomes_df, ratio)
 
 
 FEATURE_PROPS = ("district_id", "name", "rent_monthly", "annual_change", "hospitals", "metro_entrances",
@@ -303,5 +320,27 @@ def map_features_from(profile: DataFrame, districts: DataFrame, income: float, r
     return rows.select(*FEATURE_PROPS, feature.alias("feature"))
 
 
-def district_map_features(spark: SparkSession, root: str, income: float = 2000.0, ratio: float = 0.4) -> DataFrame:
-    return map_features_from(district_profile(spark, root), read_table(spark, root, "districts"), income, ratio)
+def write_feature_collection(features: DataFrame, folder: str) -> str:
+    """Write the ``feature`` texts as one GeoJSON document and return its path.
+
+    All tasks write lines, and the lines of the sorted files, read in the order of
+    their names, are the document: its opening, one feature each with a comma
+    before all but the first, and its end.
+    """
+    numbered = assign_ids(features.select("district_id", "feature"), ["district_id"], 0, "no")
+    lines = numbered.select("no", F.concat(F.when(F.col("no") > 0, F.lit(",")).otherwise(F.lit("")), "feature").alias("line"))
+    frame = features.sparkSession.createDataFrame(
+        [(-1, '{"type": "FeatureCollection", "features": ['), ((1 << 62), "]}")], "no long, line string")
+    path = f"{folder.rstrip('/')}/features.geojson"
+    lines.unionByName(frame).repartitionByRange("no").sortWithinPartitions("no").select("line").write.text(path)
+    return path
+
+
+def district_map_features(spark: SparkSession, root: str, income: float = 2000.0, ratio: float = 0.4,
+                          folder: str | None = None) -> DataFrame:
+    """Map features of all districts, also written as a FeatureCollection below ``folder``."""
+    rows = map_features_from(current_profile(spark, root), read_table(spark, root, "districts"), income, ratio)
+    stored = open_table(spark, None, "map_features")
+    stored.replace(rows)
+    write_feature_collection(stored.read(), folder or stored.path)
+    return stored.read()

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,21 +40,6 @@ def build_session(master: str | None = None, app_name: str = "tessera",
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage or keep streaming state write below this folder, so
-    that lost executors never take state with them.  The setting belongs to
-    the cluster; callers that run without one (local tests) must set it first.
-    """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return value
-
-
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set."""
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -71,17 +58,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     system temporary folder; a cluster session must name a shared folder in
     ``spark.checkpoint.dir``.
     """
-    import tempfile
-    import uuid
-
     value = session_checkpoint_dir(spark)
     return f"{value.rstrip('/')}/{job}/{uuid.uuid4().hex}"
 
 
 def session_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder of the session (see :func:`job_folder`)."""
-    import tempfile
-
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         if not spark.sparkContext.master.startswith("local"):
