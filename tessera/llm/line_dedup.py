@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.llm.words import TEXT, WHITE_SPACE, carried
+from tessera.llm.words import TEXT, WHITE_SPACE, carried, slices
 
 PROBES = 4
 CHUNK = 1 << 16
@@ -143,7 +143,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", min
                          StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, TEXT)):
             texts, total, lost = [], [], []
             for value, drop in zip(batch.column(len(keep)), batch.column(len(keep) + 1)):
                 value, drop = value.as_py() or "", drop.as_py()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.words import carried
 from tessera.session import session_checkpoint_dir
+from tessera.sources.tables import maybe_broadcast
 
 WHITE_SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -108,6 +109,6 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", max_host_ra
     # Both the hosts' rates and the verdicts need the measures, which are costly.
     every = every.withColumn("base_failed", fails_alone()).checkpoint()
     rates = host_rates(every, "__host").select("__host", F.col("failure_rate").alias("host_rate"))
-    every = every.join(rates, "__host", "left")
+    every = every.join(maybe_broadcast(rates), "__host", "left")
     good = ~F.col("base_failed") & (F.coalesce("host_rate", F.lit(0.0)) <= max_host_rate)
     return every.select(*[F.col(f"`{c}`") for c in keep], *MEASURES, "base_failed", "host_rate", good.alias("kept"))
