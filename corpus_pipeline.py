@@ -16,22 +16,32 @@ from tessera.session import job_folder
 from tessera.sources.tables import read_table
 
 
-def _rewritten(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The columns of ``before``, with the character count of the new texts."""
-    if "n_chars" in before.columns:
-        after = after.withColumn("n_chars", F.char_length("text").cast(before.schema["n_chars"].dataType))
-    return after.select(*[F.col(f"`{c}`") for c in before.columns])
+ROW = "__row"
+
+
+def _packed(docs: DataFrame, *needed: str) -> DataFrame:
+    """The text and the ``needed`` columns, with all others in one, where no operator's result can replace them."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    return docs.select(F.struct(*rest).alias(ROW), "text", *needed)
+
+
+def _unpacked(docs: DataFrame, after: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, with the new texts and their character counts."""
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+    return after.select(*[new.get(c, F.col(f"{ROW}.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules for themselves and their hosts."""
-    verdicts = quality_rules.judge(docs)
-    return verdicts.where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    verdicts = quality_rules.judge(_packed(docs, "source"), carry=[ROW, "text"])
+    return verdicts.where("kept").select(*[F.col("text" if c == "text" else f"{ROW}.`{c}`") for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines that many of them repeat."""
-    return _rewritten(docs, line_dedup.dedup_lines(docs))
+    return _unpacked(docs, line_dedup.dedup_lines(_packed(docs, "doc_id"), carry=[ROW]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +62,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no more than a small part of their words with evaluation items, without that part."""
-    found = decontamination.find_items(docs, read_table(spark, sf_dir, "benchmark")).where(~decontamination.is_contaminated())
+    found = decontamination.find_items(_packed(docs), read_table(spark, sf_dir, "benchmark"), carry=[ROW, "text"])
     clean = F.when(F.size("spans") > 0, decontamination.cut_spans()).otherwise(F.col("text"))
-    return _rewritten(docs, found.withColumn("text", clean))
+    return _unpacked(docs, found.where(~decontamination.is_contaminated()).withColumn("text", clean))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
