@@ -162,6 +162,16 @@ def prepare_records(msgs: DataFrame, seconds: int = WINDOW_SECONDS, max_attempts
             .withColumn("_life", life).withColumn("expiry", F.col("w") + F.col("_life") - 1))
 
 
+def fates(msgs: DataFrame, seconds: int = WINDOW_SECONDS, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Every record with the window ``m`` in which it was matched, null if it never was."""
+    recs = prepare_records(msgs, seconds, max_attempts)
+    wins = match_windows(recs).withColumnRenamed("w", "m")
+    alive = recs.select("message_id", *KEY, F.explode(F.sequence(F.col("w"), F.col("expiry"))).alias("m"))
+    cond = null_safe_on(alive, wins, list(KEY)) & (alive["m"] == wins["m"])
+    hits = alive.join(wins, cond, "left_semi").groupBy("message_id").agg(F.min("m").alias("m"))
+    return recs.join(hits, "message_id", "left")
+
+
 def retry_match(msgs: DataFrame, seconds: int = WINDOW_SECONDS,
                 max_attempts: int = MAX_ATTEMPTS) -> tuple[DataFrame, DataFrame]:
     """Records with their fate: ``(matched, dead)``.
@@ -169,12 +179,7 @@ def retry_match(msgs: DataFrame, seconds: int = WINDOW_SECONDS,
     ``matched`` holds every record with its match window ``m``; ``dead``
     every record never matched, with its final attempt count.
     """
-    recs = prepare_records(msgs, seconds, max_attempts)
-    wins = match_windows(recs).withColumnRenamed("w", "m")
-    alive = recs.select("message_id", *KEY, F.explode(F.sequence(F.col("w"), F.col("expiry"))).alias("m"))
-    cond = null_safe_on(alive, wins, list(KEY)) & (alive["m"] == wins["m"])
-    hits = alive.join(wins, cond, "left_semi").groupBy("message_id").agg(F.min("m").alias("m"))
-    fate = recs.join(hits, "message_id", "left")
+    fate = fates(msgs, seconds, max_attempts)
     return fate.where(F.col("m").isNotNull()), fate.where(F.col("m").isNull())
 
 
@@ -246,3 +251,25 @@ def aid_dead_letters(spark: SparkSession, root: str) -> DataFrame:
 def aid_match_notifications(spark: SparkSession, root: str) -> DataFrame:
     matched, _ = retry_match(messages(spark, root))
     return format_notifications(match_records(matched))
+
+
+def aid_match_effectiveness(spark: SparkSession, root: str) -> DataFrame:
+    """Per match key: requests, volunteers, matched and unmet requests, pairs and the mean wait for a match.
+
+    Pairs are counted per match window as requests times volunteers, so none is formed.
+    """
+    request, volunteer = F.col("side") == "affected", F.col("side") == "volunteer"
+    per_window = fates(messages(spark, root)).groupBy(*KEY, "m").agg(
+        F.count_if(request).alias("a"), F.count_if(volunteer).alias("v"),
+        F.sum(F.when(request, F.col("m") - F.col("w"))).alias("waited"))
+    matched = F.col("m").isNotNull()
+    totals = per_window.groupBy(*KEY).agg(
+        F.sum("a").alias("requests"), F.sum("v").alias("volunteers"),
+        F.coalesce(F.sum(F.when(matched, F.col("a"))), F.lit(0)).alias("matched_requests"),
+        F.coalesce(F.sum(F.when(matched, F.col("a") * F.col("v"))), F.lit(0)).alias("pairs"),
+        F.sum("waited").alias("waited"))
+    hit = F.col("matched_requests")
+    return totals.select(
+        *KEY, "requests", "volunteers", hit, (F.col("requests") - hit).alias("unmet_requests"), "pairs",
+        F.when(F.col("requests") > 0, hit / F.col("requests")).alias("match_rate"),
+        F.when(hit > 0, F.col("waited") * WINDOW_SECONDS / hit).alias("mean_wait_seconds"))

@@ -91,3 +91,36 @@ def test_retry_cases(spark):
     assert {r["message_id"]: r["retry_count"] for r in A.format_failures(dead).collect()} == {3: 3, 4: 3, 7: 3}
     notes = A.format_notifications(A.match_records(matched)).collect()
     assert {r["match_id"] for r in notes} == {"A-1", "A-5"}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_effectiveness_adds_up_the_walk(spark, sf):
+    pdf = pd.read_parquet(f"{sf_dir(sf)}/aid_messages.parquet").drop_duplicates("message_id")
+    pairs, dead = walk(pdf)
+    partners = defaultdict(int)
+    for request, _ in pairs:
+        partners[request] += 1
+    want = defaultdict(lambda: [0] * 5)
+    for r in pdf.itertuples():
+        row = want[r.necessity, r.specific_need, None if pd.isna(r.city) else r.city]
+        row[r.side == "volunteer"] += 1
+        if r.side == "affected":
+            row[2] += r.message_id in partners
+            row[3] += r.message_id in dead
+            row[4] += partners[r.message_id]
+    got = A.aid_match_effectiveness(spark, sf_dir(sf))
+    assert rows_of(got.select(*A.KEY, "requests", "volunteers", "matched_requests", "unmet_requests", "pairs")) == sorted(
+        [(*k, *v) for k, v in want.items()], key=repr)
+
+
+def test_waiting_time_and_rates(spark, scratch):
+    def message(i, second, side, need, attempts=None):
+        when = dt.datetime(2026, 3, 1, 12, second // 60, second % 60)
+        return i, when, side, f"x{i}", None, "Food", need, None, None, None, attempts, None
+
+    rows = [message(1, 5, "affected", "rice"), message(2, 29, "affected", "rice"), message(3, 70, "volunteer", "rice"),
+            message(4, 75, "affected", "rice"), message(5, 0, "affected", "oil", 2), message(6, 40, "volunteer", "oil"),
+            message(7, 0, "volunteer", "salt"), message(7, 0, "volunteer", "salt")]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/aid_messages.parquet")
+    got = {r.specific_need: tuple(r)[3:] for r in A.aid_match_effectiveness(spark, scratch).collect()}
+    assert got == {"rice": (3, 1, 3, 0, 3, 1.0, 40.0), "oil": (1, 1, 0, 1, 0, 0.0, None), "salt": (0, 1, 0, 0, 0, None, None)}
