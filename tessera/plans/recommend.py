@@ -144,27 +144,32 @@ def employee_languages_normalize(spark: SparkSession, root: str) -> DataFrame:
     return employee_languages(employees(spark, root))
 
 
-def semantic_search(spark: SparkSession, queries: DataFrame, courses_df: DataFrame,
-                    embedder: Callable[[], object] = HashingEmbedder, k: int = K,
-                    levels: tuple[int, int] = (0, 10)) -> tuple[DataFrame, DataFrame]:
+def search_courses(queries: DataFrame, courses_df: DataFrame, embedder: Callable[[], object] = HashingEmbedder, k: int = K,
+                   levels: tuple[int, int] = (0, 10)) -> tuple[DataFrame, DataFrame]:
     """Free-text search with a strict level filter.
 
     ``queries`` has ``query_id``, ``text`` and ``level``.  Blank text or a
     level outside ``levels`` is rejected (second output, with a reason); the
-    rest are embedded and matched against level-suitable courses.
+    rest are matched against the descriptions of level-suitable courses.  One model
+    embeds both, since vectors of different models cannot be compared.
     """
     blank = F.col("text").isNull() | (F.regexp_replace("text", r"(?U)\s+", "") == "")
     bad_level = F.col("level").isNull() | ~F.col("level").between(*levels)
     reason = F.when(blank, "blank_text").when(bad_level, "unknown_level")
     tagged = queries.withColumn("reason", reason)
     rejects = tagged.where(F.col("reason").isNotNull())
-    good = tagged.where(F.col("reason").isNull()).drop("reason")
-    dim = courses_df.select(F.size("embedding").alias("d")).where("d > 0").limit(1).collect()
-    vecs = embed(good, "text", embedder, "embedding", dim=dim[0]["d"] if dim else None)
-    q = vecs.select("query_id", "embedding", F.col("level").cast("bigint").alias("level"))
-    top = exact_top_k(q, level_items(courses_df), k, ["query_id"], "embedding", "course_id", "embedding",
+    q = embed(tagged.where(F.col("reason").isNull()), "text", embedder).select(
+        "query_id", "embedding", F.col("level").cast("bigint").alias("level"))
+    described = embed(courses_df.drop("embedding"), "description", embedder)
+    top = exact_top_k(q, level_items(described), k, ["query_id"], "embedding", "course_id", "embedding",
                       group_cols=["level"])
     out = (top.join(courses_df.select("course_id", "title"), "course_id")
            .select("query_id", F.col("rank").cast("int"), "course_id", "title", F.round("similarity", 4).alias("similarity")))
-    del spark
     return out, rejects
+
+
+def semantic_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest level-suitable courses for every course search sent to the applications."""
+    searches = read_table(spark, root, "app_requests").where("kind = 'search'").select(
+        F.col("request_id").alias("query_id"), F.col("query_text").alias("text"), F.col("experience_level").alias("level"))
+    return search_courses(searches, read_table(spark, root, "courses"))[0]

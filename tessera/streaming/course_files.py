@@ -2,8 +2,11 @@
 
 A file stream (``wholetext``: one row per file) picks up each new file once;
 the checkpoint's file log makes that hold across restarts.  Each micro-batch
-splits files into lines, validates them with the batch validator, writes accepted rows and rejects to
-folders of its own, and the source archives processed files.
+splits files into lines, validates them with the batch validator and puts the
+accepted rows, the rejects and a record of every file into stored tables, in place
+of what they hold of the same files.  So a batch that is repeated after a stop
+changes nothing.  Spark moves the files of a batch to the archive when the next
+batch begins, in the same run or a later one.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.csv_lines import validate_lines
+from tessera.sources.versions import StoredTable
 
 
 def file_lines(files: DataFrame, landing: str) -> DataFrame:
@@ -23,22 +27,33 @@ def file_lines(files: DataFrame, landing: str) -> DataFrame:
                         (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def ingest_batch(lines: DataFrame, table: str, rejects_path: str, batch_id: int) -> None:
-    accepted, rejects = validate_lines(lines)
-    # A folder for each batch: repeating one after a failure replaces its rows.
-    accepted.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-    rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
-
+def ingest_batch(lines: DataFrame, table: StoredTable, batch_id: int) -> None:
+    """Load the files whose ``lines`` are given; ``<table>/files`` tells what became of each.
 
-def run_ingest(spark: SparkSession, landing: str, archive: str, table: str, rejects_path: str,
-               checkpoint: str, pattern: str = "courses_*.csv") -> None:
+    A file without an accepted row fails its check: it is recorded as not ``passed`` and adds no rows.
+    """
+    lines = lines.persist()
+    accepted, rejects = validate_lines(lines)
+    counts = (lines.select("file_name", F.lit(0).alias("good"), F.lit(0).alias("bad"))
+              .unionByName(accepted.select("file_name", F.lit(1).alias("good"), F.lit(0).alias("bad")))
+              .unionByName(rejects.select("file_name", F.lit(0).alias("good"), F.lit(1).alias("bad")))
+              .groupBy("file_name").agg(F.sum("good").alias("accepted"), F.sum("bad").alias("rejected")))
+    table.replace_groups(accepted, ["file_name"])
+    StoredTable(table.spark, f"{table.path}/rejects").replace_groups(rejects, ["file_name"])
+    StoredTable(table.spark, f"{table.path}/files").replace_groups(
+        counts.select("*", (F.col("accepted") > 0).alias("passed"), F.lit(batch_id).cast("long").alias("batch_id")), ["file_name"])
+    lines.unpersist()
+
+
+def run_ingest(spark: SparkSession, landing: str, archive: str, table: str, checkpoint: str,
+               pattern: str = "courses_*.csv", files_per_batch: int = 1000) -> StoredTable:
+    """Load all files that have arrived in ``landing`` since the last run with this checkpoint."""
     files = (spark.readStream.format("text").option("wholetext", True).option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").option("cleanSource", "archive")
-             .option("sourceArchiveDir", archive).load(landing).withColumn("path", F.input_file_name()))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(file_lines(batch, landing), table, rejects_path, batch_id)
-
-    q = (files.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_batch)
+             .option("cleanSource", "archive").option("sourceArchiveDir", archive).load(landing)
+             .withColumn("path", F.input_file_name()))
+    stored = StoredTable(spark, table)
+    q = (files.writeStream.foreachBatch(lambda batch, number: ingest_batch(file_lines(batch, landing), stored, number))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
+    return stored
