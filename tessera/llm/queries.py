@@ -88,7 +88,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, learned from the labels of four fifths of the ids."""
     docs = _documents(spark, root)
     labels = read_table(spark, root, "labels").select("doc_id", "toxic").where(_remainder(5) != 0)
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    # A bounded number of ids, so only the texts of the sample leave the scan.
+    model = toxicity.train(docs.join(F.broadcast(toxicity.sample_labels(labels)), "doc_id"))
     return toxicity.score(docs, model, carry=["doc_id"]).select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

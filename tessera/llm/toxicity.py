@@ -35,10 +35,10 @@ LEXICON = {
 }
 GAPS = separators(bytes(c for c in range(128) if not chr(c).isalnum()))
 CLAUSE_ENDS = separators(b".,;:!?\n()\"")
-#: Labelled rows from which insults and weights are learned, at most.
+#: Labelled rows from which insults and weights are learned, about.
 TRAINING_ROWS = 20_000
-#: Lengths of learned stems in characters.
-STEMS = (5, 7)
+#: Lengths of learned stems in characters; which stems serve is learned from the labels.
+STEMS = range(4, 9)
 BUILT_IN_WEIGHT = 3.0
 # Words after a negation that it still covers.
 REACH = 3
@@ -46,30 +46,37 @@ REACH = 3
 
 @dataclass
 class Transducer:
-    """Reads word classes and reports a mark in force: set by one class, for some words or the whole clause."""
+    """Reads word classes and reports a mark in force: set by one class, for some words or the rest of the clause.
+
+    With ``both_ways`` the clause is read from its end too: the mark then also
+    covers what stands before the word that sets it.
+    """
 
     trigger: int
     reach: int | None = None
+    both_ways: bool = False
+
+    def read(self, classes: list[int]) -> list[bool]:
+        marks, left = [], 0
+        for word in classes:
+            left = (self.reach or 1) if word == self.trigger else max(0, left - 1) if self.reach else left
+            marks.append(left > 0)
+        return marks
 
-    def step(self, state: int, word: int) -> int:
-        if word == self.trigger:
-            return self.reach or 1
-        return max(0, state - 1) if self.reach else state
+    def marks(self, classes: list[int]) -> list[bool]:
+        forward = self.read(classes)
+        return [a or b for a, b in zip(forward, self.read(classes[::-1])[::-1])] if self.both_ways else forward
 
 
 #: Composed in this order; an outcome is the class and one bit for each transducer.
-GRAMMAR = (Transducer(NEGATION, REACH + 1), Transducer(SPEECH), Transducer(TARGET))
+GRAMMAR = (Transducer(NEGATION, REACH + 1), Transducer(SPEECH), Transducer(TARGET, both_ways=True))
 OUTCOMES = list(product((INSULT, THREAT), *((False, True) for _ in GRAMMAR)))
 
 
 def read_clause(classes: list[int]) -> list[int]:
     """Numbers of the outcomes of a clause's insults and threats."""
-    states, found = (0,) * len(GRAMMAR), []
-    for word in classes:
-        states = tuple(t.step(s, word) for t, s in zip(GRAMMAR, states))
-        if word in (INSULT, THREAT):
-            found.append(OUTCOMES.index((word, *map(bool, states))))
-    return found
+    return [OUTCOMES.index((word, *marks)) for word, *marks in zip(classes, *(t.marks(classes) for t in GRAMMAR))
+            if word in (INSULT, THREAT)]
 
 
 def _outcomes(words: Words, lexicon: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], texts: int) -> np.ndarray:
@@ -140,12 +147,11 @@ def _stems(length: int) -> Column:
     return F.array_distinct(F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("*"))))
 
 
-def learn_insults(labelled: DataFrame, text: str, label: str, least_share: float = 0.05, ratio: float = 8.0,
-                  most: int = 1000) -> dict[str, float]:
-    """The ``most`` frequent words and stems that mark toxic texts, with the logarithm of how much they do.
+def learn_insults(labelled: DataFrame, text: str, label: str, least_share: float = 0.05, ratio: float = 8.0) -> dict[str, float]:
+    """The words and stems that mark toxic texts, with the logarithm of how much they do.
 
-    At least ``least_share`` of the toxic texts have them, and the share among
-    the others is at least ``ratio`` times smaller.
+    At least ``least_share`` of the toxic texts have them, which bounds their
+    number, and the share among the others is at least ``ratio`` times smaller.
     """
     every = labelled.agg(F.sum(label).alias("toxic"), F.count(F.lit(1)).alias("n")).first()
     if not every.toxic or every.toxic == every.n:
@@ -156,18 +162,23 @@ def learn_insults(labelled: DataFrame, text: str, label: str, least_share: float
               .groupBy("word").agg(F.sum(label).alias("toxic"), F.count(F.lit(1)).alias("n")))
     odds = F.col("toxic") / every.toxic / ((F.col("n") - F.col("toxic") + 0.5) / (every.n - every.toxic))
     chosen = counts.where((F.col("word") != "") & (F.col("toxic") >= max(3, least_share * every.toxic)) & (odds >= ratio))
-    return {r.word: r.weight for r in chosen.orderBy(F.desc("toxic"), "word").limit(most).select("word", F.log(odds).alias("weight")).collect()}
+    return {r.word: r.weight for r in chosen.select("word", F.log(odds).alias("weight")).collect()}
+
+
+def sample_labels(labels: DataFrame, id_col: str = "doc_id", rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``rows`` of ``labels``, or all if there are fewer, chosen by a hash of the id before any text is read."""
+    share = rows / max(rows, labels.count())
+    return labels.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Learn from at most ``max_rows`` labelled texts, chosen by a hash of the text.
+def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Learn from labelled texts, all of which are used: see :func:`sample_labels`.
 
     Rows without a text or label are left out.  Without examples of both labels
     the built-in words and weights are used.
     """
     session_checkpoint_dir(labelled.sparkSession)
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    sample = rows.orderBy(F.xxhash64("text")).limit(max_rows).checkpoint()
+    sample = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna().checkpoint()
     model = ToxicityModel(learn_insults(sample, "text", "label"))
     data = _features(sample, model, "text", "outcomes", ["label"]).toArrow()
     y = data.column("label").to_numpy().astype(float)

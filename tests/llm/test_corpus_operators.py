@@ -258,3 +258,18 @@ def test_rare_characters_count_in_large_texts(spark, monkeypatch, most):
     for context in ("   ", "kal", "ten", "xyz"):
         p = np.exp(model.log_probability(np.array([code(context + c) for c in [*letters, "?"]], np.uint64)))
         assert abs(p.sum() - 1) < 1e-9
+
+
+def test_threats_are_aimed_from_both_sides():
+    """Invented clauses, as word classes."""
+    read, threat, target, negation = toxicity.read_clause, toxicity.THREAT, toxicity.TARGET, toxicity.NEGATION
+    assert read([threat, 0, target]) == read([target, 0, threat]) != read([threat, 0, 0])
+    assert read([threat, negation]) == read([threat]) != read([negation, threat])
+    assert read([0, target]) == []
+
+
+def test_a_sample_of_labels_is_bounded(spark):
+    labels = spark.range(5000).selectExpr("id doc_id", "0 toxic")
+    assert toxicity.sample_labels(labels, rows=9000).count() == 5000
+    assert 800 < toxicity.sample_labels(labels, rows=1000).count() < 1200
+    assert toxicity.sample_labels(labels.where("doc_id < 0")).count() == 0
