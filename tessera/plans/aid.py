@@ -158,8 +158,8 @@ def match_windows(records: DataFrame) -> DataFrame:
 def prepare_records(msgs: DataFrame, seconds: int = WINDOW_SECONDS, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     c0 = F.coalesce(F.col("retry_count"), F.lit(0)).cast("bigint")
     life = F.greatest(F.lit(1).cast("bigint"), F.lit(max_attempts) - c0)
-    return (msgs.withColumn("w", window_index("published_at", seconds)).withColumn("_c0", c0)
-            .withColumn("_life", life).withColumn("expiry", F.col("w") + F.col("_life") - 1))
+    return (msgs.withColumn("w", window_index("published_at", seconds))
+            .withColumn("attempts", c0 + life).withColumn("expiry", F.col("w") + life - 1))
 
 
 def fates(msgs: DataFrame, seconds: int = WINDOW_SECONDS, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
@@ -226,7 +226,7 @@ def format_failures(dead: DataFrame) -> DataFrame:
     return dead.select(
         "message_id", "id", "side", *[F.coalesce(F.col(k), F.lit(UNKNOWN)).alias(k) for k in KEY],
         F.current_timestamp().alias("last_attempt_date"),
-        (F.col("_c0") + F.col("_life")).cast("bigint").alias("retry_count"),
+        F.col("attempts").alias("retry_count"),
         F.col("urgency").cast("bigint").alias("urgency"), *_coords(""))
 
 

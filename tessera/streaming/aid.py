@@ -1,13 +1,15 @@
 """Streaming aid matching with retries and dead-lettering.
 
-``applyInPandasWithState`` keeps, per match key, the records still waiting:
-those in windows not yet closed by the watermark and those carried after an
-unmatched window.  When the watermark passes the end of a window, the key's
-windows up to it are walked in order with the same rules as the batch form
-(:mod:`tessera.plans.aid`): every record gains an attempt per window, a
-window with both sides alive pairs them all and clears the key, records that
-reach three attempts are dead-lettered.  An event-time timeout wakes a key
-whose next window closes while no new message arrives for it.
+Per match key, ``transformWithState`` keeps the waiting records by the window in
+which they are next looked at, and sets a timer for the end of each such window.
+When the watermark passes it, only that window's records are read: with both sides
+present all are matched, else each gains an attempt and moves on to the next
+window, or is dead-lettered after the third.  So a busy key never reads its whole
+backlog, and a record is moved at most once per attempt.
+
+The state function gives back records with their fate, as
+:func:`tessera.plans.aid.fates` does, so pairs are formed by the same join as in
+the batch jobs.  All records of a key and window leave in one micro-batch.
 
 Messages are deduplicated on ``message_id`` within the watermark delay.  The
 outputs go through one ``foreachBatch`` sink that appends matches and
@@ -18,16 +20,16 @@ instead of duplicating.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from itertools import batched
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from tessera.plans.aid import KEY, MAX_ATTEMPTS, WINDOW_SECONDS, format_failures, format_matches, format_notifications
+from tessera.plans.aid import (KEY, MAX_ATTEMPTS, WINDOW_SECONDS, format_failures, format_matches, format_notifications,
+                               match_records, window_index)
 from tessera.sources.tables import stream_table
 
 MESSAGE_SCHEMA = T.StructType([
@@ -41,107 +43,80 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("date", T.StringType()), T.StructField("retry_count", T.IntegerType()),
     T.StructField("is_auto_generated", T.BooleanType())])
 
-_REC_FIELDS = ("message_id", "side", "id", "name", "urgency", "latitude", "longitude", "retry_count",
-               "is_auto_generated")
-OUT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("necessity", T.StringType()),
-    T.StructField("specific_need", T.StringType()), T.StructField("city", T.StringType()),
-    T.StructField("m", T.LongType()), T.StructField("a_json", T.StringType()), T.StructField("v_json", T.StringType()),
-    T.StructField("attempts", T.LongType())])
-STATE_SCHEMA = T.StructType([T.StructField("records", T.StringType())])
-
-
-def _walk_state(key, batches: Iterator[pd.DataFrame], state):
-    seconds, limit = WINDOW_SECONDS, MAX_ATTEMPTS
-    recs = json.loads(state.get[0]) if state.exists else []
-    for pdf in batches:
-        pdf = pdf[pdf["side"].isin(["affected", "volunteer"])]
-        for r in pdf.to_dict("records"):
-            rec = {f: (None if pd.isna(r[f]) else r[f]) for f in _REC_FIELDS}
-            rec["message_id"] = int(rec["message_id"])
-            ts = pd.Timestamp(r["published_at"])
-            if ts.tzinfo is None:
-                ts = ts.tz_localize("UTC")
-            rec["w"] = int(ts.timestamp() // seconds)
-            rec["c"] = int(rec["retry_count"] or 0)
-            rec["urgency"] = None if rec["urgency"] is None else int(rec["urgency"])
-            rec["is_auto_generated"] = None if rec["is_auto_generated"] is None else bool(rec["is_auto_generated"])
-            recs.append(rec)
-    wm = state.getCurrentWatermarkMs()
-    closed = (wm // 1000) // seconds - 1  # last window whose end is at or before the watermark
-    out = []
-    carried: list[dict] = []
-    pending = sorted([r for r in recs if r.get("carried") is None], key=lambda r: r["w"])
-    carried = [r for r in recs if r.get("carried") is not None]
-    start = min([r["w"] for r in pending] + [r["carried"] for r in carried]) if recs else None
-    w = start
-    while w is not None and w <= closed and (pending or carried):
-        fresh = [r for r in pending if r["w"] == w]
-        pending = [r for r in pending if r["w"] != w]
-        present = [dict(r, c=r["c"] + 1) for r in carried] + [dict(r, c=r["c"] + 1) for r in fresh]
-        sides = {r["side"] for r in present}
-        if {"affected", "volunteer"} <= sides:
-            for a in (r for r in present if r["side"] == "affected"):
-                for v in (r for r in present if r["side"] == "volunteer"):
-                    out.append(("match", *key, w, json.dumps(a), json.dumps(v), None))
-            carried = []
-        else:
-            carried = []
-            for r in present:
-                if r["c"] >= limit:
-                    out.append(("dead", *key, w, json.dumps(r), None, r["c"]))
-                else:
-                    carried.append(dict(r, carried=w + 1))
-        w += 1
-        if not carried and pending:
-            w = max(w, pending[0]["w"])
-    left = [dict(r, carried=w) for r in carried] + pending
-    if left:
-        state.update((json.dumps(left),))
-        nxt = min([r["w"] for r in pending] + ([w] if carried else []))
-        state.setTimeoutTimestamp(max((nxt + 1) * seconds * 1000, wm + 1))
-    else:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in OUT_SCHEMA.fields])
-
-
-def match_events(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Match and dead-letter events from a message stream."""
+RECORD = ("message_id long, side string, id string, name string, urgency int, latitude double, longitude double, "
+          "is_auto_generated boolean, attempts long")
+FATES = f"necessity string, specific_need string, city string, m long, {RECORD}"
+FIELDS = tuple(f.split()[0] for f in RECORD.split(", "))
+SIDES = ("affected", "volunteer")
+Fate = Row(*KEY, "m", *FIELDS)
+# Records per stored value.
+CHUNK = 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class RetryingMatcher(StatefulProcessor):
+    """Matches the records of one key window by window."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.chunks = handle.getMapState("chunks", "w long", "n int")
+        self.waiting = handle.getMapState("waiting", "w long, chunk int", f"records array<struct<{RECORD}>>")
+
+    def _add(self, window: int, records: list[tuple]) -> None:
+        """Let records wait for the end of a window."""
+        n = self.chunks.getValue((window,))[0] if self.chunks.containsKey((window,)) else 0
+        if not n:
+            self.handle.registerTimer((window + 1) * WINDOW_SECONDS * 1000)
+        for n, some in enumerate(batched(records, CHUNK), n + 1):
+            self.waiting.updateValue((window, n), (list(some),))
+        self.chunks.updateValue((window,), (n,))
+
+    def _take(self, window: int) -> list[tuple]:
+        """The records that waited for a window, which are forgotten."""
+        if not self.chunks.containsKey((window,)):
+            return []
+        out = []
+        for n in range(1, self.chunks.getValue((window,))[0] + 1):
+            out += [tuple(r) for r in self.waiting.getValue((window, n))[0]]
+            self.waiting.removeKey((window, n))
+        self.chunks.removeKey((window,))
+        return out
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        windows: dict[int, list[tuple]] = {}
+        for row in rows:
+            windows.setdefault(row["w"], []).append(tuple(row[f] for f in FIELDS))
+        for window, records in windows.items():
+            self._add(window, records)
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        window = expiredTimerInfo.getExpiryTimeInMs() // (WINDOW_SECONDS * 1000) - 1
+        closed = timerValues.getCurrentWatermarkInMs() // (WINDOW_SECONDS * 1000) - 1
+        # Records moved to a window that is over as well are looked at now; its own timer then finds nothing.
+        while window <= closed and (records := self._take(window)):
+            present = [(*r[:-1], r[-1] + 1) for r in records]
+            if {r[1] for r in present} == set(SIDES):
+                yield from (Fate(*key, window, *r) for r in present)
+            else:
+                yield from (Fate(*key, None, *r) for r in present if r[-1] >= MAX_ATTEMPTS)
+                if left := [r for r in present if r[-1] < MAX_ATTEMPTS]:
+                    self._add(window + 1, left)
+            window += 1
+
+
+def stream_fates(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
+    """Each record once its fate is known: the window ``m`` of its match, or null, and its attempts.
+
+    The session must keep streaming state in RocksDB.
+    """
     deduped = stream.withWatermark("published_at", delay).dropDuplicatesWithinWatermark(["message_id"])
-    rows = deduped.select(*KEY, "message_id", "published_at", "side", "id", "name", "urgency",
-                          F.col("location.latitude").alias("latitude"), F.col("location.longitude").alias("longitude"),
-                          "retry_count", "is_auto_generated")
-    return rows.groupBy(*KEY).applyInPandasWithState(_walk_state, OUT_SCHEMA, STATE_SCHEMA, "append",
-                                                     GroupStateTimeout.EventTimeTimeout)
-
-
-_REC_DDL = ("message_id bigint, side string, id string, name string, urgency int, latitude double, "
-            "longitude double, retry_count int, is_auto_generated boolean, w bigint, c bigint")
-
-
-def events_to_pairs(events: DataFrame) -> DataFrame:
-    """Match events in the layout of :func:`tessera.plans.aid.match_records`."""
-    m = events.where(F.col("kind") == "match").select(
-        *KEY, "m", F.from_json("a_json", _REC_DDL).alias("a"), F.from_json("v_json", _REC_DDL).alias("v"))
-    return m.select(
-        *KEY, "m", F.col("a.message_id").alias("affected_message_id"), F.col("a.id").alias("affected_id"),
-        F.col("a.name").alias("affected_name"), F.col("a.urgency").alias("affected_urgency"),
-        F.col("a.is_auto_generated").alias("affected_auto"), F.col("a.latitude").alias("affected_latitude"),
-        F.col("a.longitude").alias("affected_longitude"),
-        *[F.col(k).alias(f"v_{k}") for k in KEY], F.col("m").alias("v_m"),
-        F.col("v.message_id").alias("volunteer_message_id"), F.col("v.id").alias("volunteer_id"),
-        F.col("v.urgency").alias("volunteer_urgency"), F.col("v.latitude").alias("volunteer_latitude"),
-        F.col("v.longitude").alias("volunteer_longitude"))
-
-
-def events_to_dead(events: DataFrame) -> DataFrame:
-    """Dead-letter events in the layout :func:`format_failures` expects."""
-    d = events.where(F.col("kind") == "dead").select(*KEY, "attempts", F.from_json("a_json", _REC_DDL).alias("r"))
-    return d.select(F.col("r.message_id").alias("message_id"), F.col("r.id").alias("id"),
-                    F.col("r.side").alias("side"), *KEY, F.col("r.urgency").alias("urgency"),
-                    F.struct(F.col("r.latitude").alias("latitude"), F.col("r.longitude").alias("longitude")).alias("location"),
-                    F.lit(0).cast("bigint").alias("_c0"), F.col("attempts").alias("_life"))
+    rows = deduped.where(F.col("side").isin(*SIDES)).select(
+        *KEY, "published_at", window_index().alias("w"), "message_id", "side", "id", "name", "urgency",
+        "location.latitude", "location.longitude", "is_auto_generated",
+        F.coalesce("retry_count", F.lit(0)).cast("long").alias("attempts"))
+    return rows.groupBy(*KEY).transformWithState(RetryingMatcher(), FATES, "append", "eventTime")
 
 
 def run_match_stream(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str,
@@ -150,18 +125,24 @@ def run_match_stream(spark: SparkSession, stream: DataFrame, out_dir: str, check
     ``out_dir``/matches, /failures and /notifications (JSON messages)."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        pairs = events_to_pairs(batch)
+        batch = batch.persist()
+        fate = batch.withColumn("location", F.struct("latitude", "longitude")).drop("latitude", "longitude")
+        pairs = match_records(fate.where(F.col("m").isNotNull()))
         path = f"batch={batch_id}"
         format_matches(pairs).write.mode("overwrite").parquet(f"{out_dir}/matches/{path}")
-        format_failures(events_to_dead(batch)).write.mode("overwrite").parquet(f"{out_dir}/failures/{path}")
+        format_failures(fate.where(F.col("m").isNull())).write.mode("overwrite").parquet(f"{out_dir}/failures/{path}")
         notes = format_notifications(pairs)
         notes.select(F.to_json(F.struct(*notes.columns)).alias("value")).write.mode("overwrite").text(
             f"{out_dir}/notifications/{path}")
         batch.unpersist()
 
-    q = (match_events(stream, delay).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (stream_fates(stream, delay).writeStream.foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 
