@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keyed import check_load, delete_keys, pick_per_key
@@ -109,3 +109,44 @@ def inactive_course_removal(spark: SparkSession, root: str, table: str | None =
     stored = open_table(spark, table, "active_courses")
     stored.replace(delete_keys(courses, inactive, ["course_id"]))
     return stored.read()
+
+
+OFFERED = ("training_title", "training_provider", "training_hours", "language", "training_active")
+
+
+def course_periods(accepted: DataFrame) -> DataFrame:
+    """The periods in which each course stood unchanged in the catalogue, from dated catalogue lines.
+
+    ``accepted`` has a ``day``.  Days without a catalogue do not end a period, catalogue
+    days without the course do.
+    """
+    # One row per day of the catalogue's life, so numbering them in one task is safe.
+    days = accepted.select("day").distinct().withColumn("number", F.row_number().over(Window.orderBy("day")))
+    values = F.struct(*OFFERED)
+    daily = (accepted.where("training_object_id <> ''").groupBy(F.col("training_object_id").alias("course_id"), "day")
+             .agg(F.max_by(values, F.struct("file_name", "line_no")).alias("offered")).join(F.broadcast(days), "day"))
+    order = Window.partitionBy("course_id").orderBy("number")
+    before = F.lag("number").over(order)
+    change = (F.when(before.isNull(), "new").when(before < F.col("number") - 1, "returned")
+              .when(~F.col("offered").eqNullSafe(F.lag("offered").over(order)), "changed"))
+    runs = daily.withColumn("change", change).withColumn("period", F.count("change").over(order))
+    periods = runs.groupBy("course_id", "period").agg(
+        F.min("day").alias("valid_from"), F.max("day").alias("valid_to"), F.count(F.lit(1)).cast("int").alias("catalogue_days"),
+        F.max("change").alias("change"), F.min_by("offered", "day").alias("offered"))
+    last = days.agg(F.max("day").alias("last_day"))
+    return periods.join(F.broadcast(last)).select(
+        "course_id", "valid_from", "valid_to", "catalogue_days", "change", (F.col("valid_to") == F.col("last_day")).alias("is_current"),
+        "offered.*")
+
+
+def course_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the history of the course catalogue, and the rejected lines to ``<table>/rejects``."""
+    day = F.try_to_date(F.regexp_extract(base_name(F.col("file_name")), r"^courses_([0-9]{8})\.csv$", 1), "yyyyMMdd")
+    accepted, rejects = validate_lines(course_lines(spark, root).where(day.isNotNull()))
+    stored = open_table(spark, table, "course_history")
+    StoredTable(spark, f"{stored.path}/rejects").refresh(rejects)
+    # Lines are parsed once for all steps that follow.
+    staged = StoredTable(spark, f"{stored.path}/staged")
+    staged.replace(accepted.select("file_name", "line_no", "training_object_id", *OFFERED, day.alias("day")))
+    stored.refresh(course_periods(staged.read()))
+    return stored.read()

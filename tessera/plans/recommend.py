@@ -87,6 +87,37 @@ def profile_recommendations_mmr(spark: SparkSession, root: str, lam: float = 0.5
                     F.round("similarity", 4).alias("similarity")))
 
 
+def study_plans(candidates: DataFrame) -> DataFrame:
+    """Fill each employee's hours with courses, best first.
+
+    ``candidates`` has ``employee_id``, ``available_hours``, ``pool_rank`` and the
+    course's ``course_id``, ``title`` and ``hours``.  A course that no longer fits is
+    passed over and the next one tried.  Lists are at most as long as the search pool.
+    """
+    course = F.struct("pool_rank", "course_id", "title", "hours")
+    lists = candidates.groupBy("employee_id").agg(
+        F.greatest(F.coalesce(F.max("available_hours"), F.lit(0)), F.lit(0)).cast("double").alias("budget"),
+        F.array_sort(F.collect_list(course)).alias("courses"))
+    none = F.array().cast("array<struct<course_id:string,title:string,hours:double,hours_left:double>>")
+
+    def choose(plan: Column, c: Column) -> Column:
+        left = plan["left"] - c["hours"]
+        taken = F.struct(c["course_id"].alias("course_id"), c["title"].alias("title"), c["hours"].alias("hours"), left.alias("hours_left"))
+        fits = (c["hours"] >= 0) & (c["hours"] <= plan["left"])
+        return F.when(fits, F.struct(left.alias("left"), F.array_append(plan["taken"], taken).alias("taken"))).otherwise(plan)
+
+    plan = F.aggregate("courses", F.struct(F.col("budget").alias("left"), none.alias("taken")), choose, lambda p: p["taken"])
+    return lists.select("employee_id", F.posexplode(plan).alias("n", "c")).select(
+        "employee_id", (F.col("n") + 1).alias("position"), "c.*")
+
+
+def training_plans(spark: SparkSession, root: str, pool: int = POOL) -> DataFrame:
+    """For every employee, the best-fitting suitable courses that fit into the hours available."""
+    return study_plans(filtered_pool(spark, root, pool)
+                       .join(courses(spark, root).select("course_id", "title", F.col("hours").cast("double")), "course_id")
+                       .join(employees(spark, root).select("employee_id", "available_hours"), "employee_id"))
+
+
 def gap_queries(employees_df: DataFrame, roles: DataFrame, max_roles: int = 10_000) -> DataFrame:
     """One query per (employee, role): role vector minus employee vector.
 
