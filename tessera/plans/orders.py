@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.quantiles import exact_quantiles
 from tessera.sources.tables import read_table
 
 ORDER_COLUMNS = ("record_offset", "order_id", "product", "quantity", "price", "ts_seconds")
@@ -52,28 +53,25 @@ def product_mean_prices(spark: SparkSession, root: str) -> DataFrame:
     return means.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+
+
 def describe_columns(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and interpolated quartiles.
+    """Count, mean, sample deviation, extremes and interpolated quartiles, one row per column.
 
-    One aggregation pass computes all statistics of all columns; exact
-    percentiles merge per-task value counts, so memory follows the number of
-    distinct values, not rows.
+    A column without values has a count of 0 and nulls.
     """
-    aggs = []
-    for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-                 F.stddev_samp(x).alias(f"{c}__stddev"), F.min(x).alias(f"{c}__min"),
-                 F.percentile(x, F.lit(0.25)).alias(f"{c}__q25"), F.percentile(x, F.lit(0.5)).alias(f"{c}__q50"),
-                 F.percentile(x, F.lit(0.75)).alias(f"{c}__q75"), F.max(x).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
-    stats = ("count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
-    parts = [wide.select(F.lit(c).alias("column"),
-                         *[F.col(f"{c}__{s}").alias(s) for s in stats]) for c in columns]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("count", F.col("count").cast("bigint"))
+    # One null for each column gives a row to those without values.
+    names = df.sparkSession.createDataFrame([(c, None) for c in columns], "name string, x double")
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("double").alias("x")) for c in columns])))
+    stats = values.unionByName(names).groupBy("name").agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"), F.min("x").alias("min"),
+        F.max("x").alias("max"))
+    quartiles = exact_quantiles(values, list(QUARTILES.values())).groupBy("name").agg(
+        *[F.max(F.when(F.col("probability") == q, F.col("quantile"))).alias(label) for label, q in QUARTILES.items()])
+    return stats.join(quartiles, "name", "left").select(
+        F.col("name").alias("column"), "count", "mean", "stddev", "min", *QUARTILES, "max")
 
 
 def order_price_describe(spark: SparkSession, root: str) -> DataFrame:
