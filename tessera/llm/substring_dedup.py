@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tessera.llm.words import TEXT, Words, carried, find_words, runs, slices, windows
+from tessera.llm.words import TEXT, Words, carried, find_words, joined, runs, slices, windows
 
 PHRASE = 5
 BLOCK_BYTES = 4 << 20
@@ -74,9 +74,9 @@ def _pack(block: int, hashes: np.ndarray, docs: np.ndarray, shards: int) -> pa.T
     """One message per shard with the block's hashes for it."""
     target = (hashes % np.uint64(shards)).astype(np.int64)
     order = np.argsort(target, kind="stable")
-    cuts = np.searchsorted(target[order], np.arange(shards + 1))
+    used, cuts = np.unique(target[order], return_index=True)
     rows = [(s, block, hashes[order[a:b]].tobytes(), docs[order[a:b]].tobytes())
-            for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            for s, a, b in zip(used.tolist(), cuts, np.r_[cuts[1:], len(order)])]
     columns = list(zip(*rows)) or [[], [], [], []]
     return pa.table({"shard": pa.array(columns[0], pa.int64()), "block": pa.array(columns[1], pa.int64()),
                      "hashes": pa.array(columns[2], pa.binary()), "docs": pa.array(columns[3], pa.binary())})
@@ -140,15 +140,17 @@ def _locate(words: Words, hashes: np.ndarray, at: np.ndarray, first: np.ndarray,
     gone = np.zeros(len(hashes) + 1, np.int64)
     for low in range(0, len(at), AUTOMATON_WINDOWS):
         some = at[low:low + AUTOMATON_WINDOWS]
-        parts = hashes[some[:, None] + np.arange(size)]
-        alphabet = np.unique(parts)
+        parts = some[:, None] + np.arange(size)
+        used = np.zeros(len(hashes), bool)
+        used[parts] = True
+        alphabet = np.unique(hashes[used])
         width = math.isqrt(len(alphabet)) + 1
-        text = _characters(np.searchsorted(alphabet, parts).ravel(), width)
+        place = np.minimum(np.searchsorted(alphabet, hashes), len(alphabet) - 1)
+        text = _characters(place[parts].ravel(), width)
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i, doc in enumerate(first[low:low + AUTOMATON_WINDOWS].tolist()):
             automaton.add_word(text[2 * i * size:2 * (i + 1) * size], doc)
         automaton.make_automaton()
-        place = np.minimum(np.searchsorted(alphabet, hashes), len(alphabet) - 1)
         for doc, a, b in runs(alphabet[place] == hashes, words.bounds, size):
             found = [end for end, source in automaton.iter(_characters(place[a:b], width)) if source < ids[doc]]
             if found:
@@ -218,12 +220,11 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
             # Windows that only their first document has here need no search.
             later = source < own.max(initial=-(1 << 63))
             gone = _locate(words, hashes, at[where[later]], source[later], own, window)
-            for a, b in zip(words.bounds, words.bounds[1:]):
-                texts.append(b" ".join([words.word(i) for i in (np.flatnonzero(~gone[a:b]) + a).tolist()]).decode())
-                total.append(int(b - a))
-                lost.append(int(gone[a:b].sum()))
-        return pa.table([*(table.column(i) for i in range(2, table.num_columns - 1)), pa.array(texts, pa.string()),
-                         pa.array(total, pa.int64()), pa.array(lost, pa.int64())], names=schema.names)
+            texts.append(joined(words, ~gone))
+            total.append(np.diff(words.bounds))
+            lost.append(np.diff(np.r_[0, np.cumsum(gone)][words.bounds]))
+        return pa.table([*(table.column(i) for i in range(2, table.num_columns - 1)), pa.chunked_array(texts, pa.string()),
+                         np.concatenate(total), np.concatenate(lost)], names=schema.names)
 
     recurring = by_block.applyInArrow(phrases, _MESSAGE).groupBy("shard").applyInArrow(_answer(True), _MESSAGE)
     sent = recurring.groupBy("block").cogroup(by_block).applyInArrow(suspects, _MESSAGE)

@@ -84,6 +84,24 @@ class Words:
         return self.data[self.start[i]:self.end[i]].tobytes()
 
 
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's words where ``keep`` is true, joined by single spaces."""
+    at = np.flatnonzero(keep)
+    cuts = np.searchsorted(at, words.bounds)
+    length = words.end[at] - words.start[at] + 1
+    # No space after the last word of a text.
+    last = cuts[1:][cuts[1:] > cuts[:-1]] - 1
+    length[last] -= 1
+    ends = np.r_[0, np.cumsum(length)]
+    source = np.repeat(words.start[at] - ends[:-1], length) + np.arange(ends[-1])
+    out = words.data.take(source, mode="clip")
+    spaces = np.ones(len(at), bool)
+    spaces[last] = False
+    out[ends[1:][spaces] - 1] = 0x20
+    offsets = pa.array(ends[cuts], pa.int64())
+    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, offsets.buffers()[1], pa.py_buffer(out)]).cast(pa.string())
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array without nulls, and each text's offsets."""
     wide = pa.types.is_large_string(texts.type)
