@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from tessera.operators.vectors import exact_top_k, mmr_rerank
+from tessera.operators.vectors import exact_top_k, mmr_rerank, top_k_lists
 
 from conftest import rows_of, sf_dir
 
@@ -29,6 +29,24 @@ def test_ties_break_on_item_id(spark):
     assert [r["similarity"] for r in got] == [1.0, 1.0, 0.0, 0.0]
 
 
+def test_lists_equal_plain_ranking(spark):
+    """One row per query with its items' columns, also for many copies of a vector and several item tiles."""
+    rng = np.random.default_rng(5)
+    vecs = rng.normal(size=(6000, 4))
+    vecs[100:3000] = vecs[0]
+    names = [f"i{n:04d}" for n in range(len(vecs))]
+    items = spark.createDataFrame(pd.DataFrame({"i": names, "n": range(len(vecs)), "v": vecs.tolist()}), "i string, n long, v array<double>")
+    asked = [vecs[0].tolist(), *rng.normal(size=(20, 4)).tolist()]
+    queries = spark.createDataFrame(list(enumerate(asked)), "q int, w array<double>")
+    for block in (10_000, 700):
+        got = top_k_lists(queries, items, 15, ["q"], "w", "i", "v", item_cols=["n"], item_block=block).collect()
+        assert len(got) == len(asked)
+        for row in got:
+            w = np.asarray(asked[row.q])
+            sims = np.round(vecs @ w / (np.linalg.norm(vecs, axis=1) * np.linalg.norm(w)), 10)
+            assert [f.n for f in row.found] == np.lexsort((np.arange(len(vecs)), -sims))[:15].tolist()
+
+
 def test_mmr_example(spark):
     # A and B point the same way, C is orthogonal to A.
     pool = spark.createDataFrame(
