@@ -18,22 +18,15 @@ from tessera.operators.inference import (ExtractiveSummarizer, HashingEmbedder,
                                          embed, generate, parse_difficulty, parse_experience)
 from tessera.operators.keyed import pick_per_key, update_matched
 from tessera.plans.course_files import course_lines, day_files
-from tessera.plans.recommend import K, POOL, language_ok, level_items
-from tessera.operators.vectors import exact_top_k
+from tessera.plans.recommend import recommend
 from tessera.sources.csv_lines import validate_lines
-from tessera.session import session_checkpoint_dir
+from tessera.session import materialise
 from tessera.sources.tables import read_table
 
 Factory = Callable[[], object]
 PROCESSED_AT = dt.datetime(2026, 3, 31, 0, 0, 0)
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage so model UDFs upstream run once per row."""
-    session_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def text_embedding(spark: SparkSession, root: str, embedder: Factory = HashingEmbedder) -> DataFrame:
     """Vectors of course descriptions and employee descriptions."""
     courses = read_table(spark, root, "courses").select(
@@ -96,7 +89,7 @@ def enrich_courses(records: DataFrame, writer: Factory = ExtractiveSummarizer,
     rng = parse_difficulty(F.col("_reply"))
     staged = staged.withColumn("level_min", rng["level_min"]).withColumn("level_max", rng["level_max"])
     staged = embed(staged, "description", embedder, "embedding")
-    staged = _materialise(staged)
+    staged = materialise(staged)
     ok = F.col("description").isNotNull() & F.col("level_min").isNotNull() & F.col("embedding").isNotNull()
     out = staged.where(ok).select(
         F.col("training_object_id").alias("course_id"), F.col("training_title").alias("title"),
@@ -131,7 +124,7 @@ def enrich_profiles(documents: DataFrame, employees: DataFrame, writer: Factory
     staged = generate(staged, F.col("description"), scorer, "_reply")
     staged = staged.withColumn("experience_level", parse_experience(F.col("_reply")).cast("bigint"))
     staged = embed(staged, "description", embedder, "embedding")
-    staged = _materialise(staged)
+    staged = materialise(staged)
     whole = staged.dropna(subset=["description", "experience_level", "embedding"])
     changes = whole.select("employee_id", "description", "experience_level", "embedding",
                             F.lit(stamp.isoformat(timespec="seconds")).alias("processed_at"))
@@ -139,23 +132,6 @@ def enrich_profiles(documents: DataFrame, employees: DataFrame, writer: Factory
                           ["description", "experience_level", "embedding", "processed_at"], keep_blank=True)
 
 
-def recommend_all(courses: DataFrame, people: DataFrame, k: int = K, pool: int = POOL) -> DataFrame:
-    """Ten recommendations per person: level filter, top ``pool``, language
-    filter, first ``k``."""
-    queries = people.where(F.col("experience_level").isNotNull()).select(
-        "employee_id", "embedding", F.col("experience_level").cast("bigint").alias("level"))
-    top = exact_top_k(queries, level_items(courses), pool, ["employee_id"], "embedding", "course_id", "embedding",
-                      group_cols=["level"])
-    kept = (top.join(courses.select("course_id", "title", "course_langs"), "course_id")
-            .join(people.select("employee_id", "employee_langs"), "employee_id")
-            .where(language_ok(F.col("course_langs"), F.col("employee_langs"))))
-    from pyspark.sql import Window
-    w = Window.partitionBy("employee_id").orderBy("rank")
-    return (kept.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
-            .select("employee_id", F.col("_r").cast("int").alias("rank"), "course_id", "title",
-                    F.round("similarity", 4).alias("similarity")))
-
-
 def course_recommendation_job(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
     """Daily files -> validated records -> enriched courses -> ten course
     recommendations for every employee profile.  A course counts as last loaded."""
@@ -164,4 +140,4 @@ def course_recommendation_job(spark: SparkSession, root: str, run_date: dt.date
     latest = pick_per_key(enriched, ["course_id"], ["load_date"], latest=True).join(catalogue, "course_id", "left")
     people = read_table(spark, root, "employees")
     people = embed(people.drop("embedding"), "description", HashingEmbedder, "embedding")
-    return recommend_all(latest, people)
+    return recommend(materialise(people), latest)
