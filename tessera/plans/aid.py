@@ -162,14 +162,18 @@ def prepare_records(msgs: DataFrame, seconds: int = WINDOW_SECONDS, max_attempts
             .withColumn("attempts", c0 + life).withColumn("expiry", F.col("w") + life - 1))
 
 
-def fates(msgs: DataFrame, seconds: int = WINDOW_SECONDS, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Every record with the window ``m`` in which it was matched, null if it never was."""
-    recs = prepare_records(msgs, seconds, max_attempts)
-    wins = match_windows(recs).withColumnRenamed("w", "m")
-    alive = recs.select("message_id", *KEY, F.explode(F.sequence(F.col("w"), F.col("expiry"))).alias("m"))
+def settle(records: DataFrame) -> DataFrame:
+    """Prepared records with the window ``m`` in which each is matched, null if it never is."""
+    wins = match_windows(records).withColumnRenamed("w", "m")
+    alive = records.select("message_id", *KEY, F.explode(F.sequence(F.col("w"), F.col("expiry"))).alias("m"))
     cond = null_safe_on(alive, wins, list(KEY)) & (alive["m"] == wins["m"])
     hits = alive.join(wins, cond, "left_semi").groupBy("message_id").agg(F.min("m").alias("m"))
-    return recs.join(hits, "message_id", "left")
+    return records.join(hits, "message_id", "left")
+
+
+def fates(msgs: DataFrame, seconds: int = WINDOW_SECONDS, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Every record with the window ``m`` in which it was matched, null if it never was."""
+    return settle(prepare_records(msgs, seconds, max_attempts))
 
 
 def retry_match(msgs: DataFrame, seconds: int = WINDOW_SECONDS,
