@@ -47,6 +47,22 @@ def test_lists_equal_plain_ranking(spark):
             assert [f.n for f in row.found] == np.lexsort((np.arange(len(vecs)), -sims))[:15].tolist()
 
 
+def test_ways_towards_named_vectors(spark):
+    """Every query is asked once for each vector of its length, though only the queries themselves are shuffled."""
+    rng = np.random.default_rng(3)
+    own, goals, vecs = rng.normal(size=(30, 4)), rng.normal(size=(3, 4)), rng.normal(size=(90, 4))
+    queries = spark.createDataFrame([(q, v.tolist()) for q, v in enumerate(own)], "q int, v array<double>")
+    items = spark.createDataFrame([(f"i{n:02d}", v.tolist()) for n, v in enumerate(vecs)], "i string, v array<double>")
+    towards = [*((f"g{n}", g.tolist()) for n, g in enumerate(goals)), ("other length", [1.0])]
+    for block in (1000, 40):
+        got = top_k_lists(queries, items, 5, ["q"], "v", "i", "v", item_block=block, towards=towards).collect()
+        assert len(got) == 90
+        for row in got:
+            way = goals[int(row.towards[1:])] - own[row.q]
+            sims = vecs @ way / np.linalg.norm(vecs, axis=1)
+            assert [f.i for f in row.found] == [f"i{n:02d}" for n in np.argsort(-sims)[:5]]
+
+
 def test_mmr_example(spark):
     # A and B point the same way, C is orthogonal to A.
     pool = spark.createDataFrame(
