@@ -47,6 +47,27 @@ def test_lists_equal_plain_ranking(spark):
             assert [f.n for f in row.found] == np.lexsort((np.arange(len(vecs)), -sims))[:15].tolist()
 
 
+def test_lists_lose_items_that_share_no_value(spark):
+    """The best 20 items are found first; then those without a common value go, and the first 4 of the rest stay."""
+    rng = np.random.default_rng(8)
+    names = [f"v{n}" for n in range(70)]
+
+    def lists(n):
+        some = [[names[i] for i in rng.integers(0, 70, size=rng.integers(0, 25))] for _ in range(n)]
+        return [None, [None, "v1"], *some[2:]]
+
+    vecs, asked, item_values, own = rng.normal(size=(90, 4)), rng.normal(size=(30, 4)), lists(90), lists(30)
+    items = spark.createDataFrame([(n, v.tolist(), t) for n, (v, t) in enumerate(zip(vecs, item_values))], "i int, v array<double>, t array<string>")
+    queries = spark.createDataFrame([(q, v.tolist(), o) for q, (v, o) in enumerate(zip(asked, own))], "q int, v array<double>, o array<string>")
+    for block, keep in ((1000, 4), (1000, None), (40, 4), (40, None)):
+        got = top_k_lists(queries, items, 20, ["q", "o"], "v", "i", "v", item_cols=["t"], item_block=block, shared=("o", "t"), keep=keep)
+        found = {row.q: [f.i for f in row.found] for row in got.collect()}
+        for q, values in enumerate(own):
+            best = np.argsort(-(vecs @ asked[q]) / np.linalg.norm(vecs, axis=1))[:20].tolist()
+            fit = [i for i in best if not values or (set(item_values[i] or []) & set(values)) - {None}]
+            assert found[q] == fit[:keep]
+
+
 def test_ways_towards_named_vectors(spark):
     """Every query is asked once for each vector of its length, though only the queries themselves are shuffled."""
     rng = np.random.default_rng(3)
