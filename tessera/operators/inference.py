@@ -2,7 +2,7 @@
 
 Models are supplied by the caller as *factories*: picklable callables that
 build the model.  Each Arrow-batched UDF calls its factory once per task (the
-iterator form of ``pandas_udf``), then feeds whole batches of rows, so an
+iterator form of ``pandas_udf``), then feeds it many rows at a time, so an
 expensive model is loaded once per executor task rather than per row.
 
 The stand-in models below are deterministic and need no external service;
@@ -23,6 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TOKEN = re.compile(r"[^\W_]+", re.UNICODE)
+# Rows that a model gets at once; their texts and results are what a worker holds beside the batch.
+MODEL_ROWS = 1000
+# Tokens whose places an embedder remembers.
+KNOWN_TOKENS = 50_000
 
 
 class HashingEmbedder:
@@ -31,8 +35,16 @@ class HashingEmbedder:
     def __init__(self, dim: int = 32, salt: str = "tessera"):
         self.dim = dim
         self.salt = salt.encode()
+        self.known: dict[str, tuple[int, float]] = {}
 
     def _bucket(self, token: str) -> tuple[int, float]:
+        if (place := self.known.get(token)) is None:
+            if len(self.known) >= KNOWN_TOKENS:
+                self.known.clear()
+            place = self.known[token] = self._place(token)
+        return place
+
+    def _place(self, token: str) -> tuple[int, float]:
         h = hashlib.blake2b(token.encode(), digest_size=8, key=self.salt).digest()
         v = int.from_bytes(h, "little")
         return v % self.dim, 1.0 if (v >> 63) & 1 else -1.0
@@ -43,10 +55,11 @@ class HashingEmbedder:
             if text is None or not text.strip():
                 out.append(None)
                 continue
-            vec = np.zeros(self.dim)
+            sums = [0.0] * self.dim
             for tok in _TOKEN.findall(text.lower()):
                 i, s = self._bucket(tok)
-                vec[i] += s
+                sums[i] += s
+            vec = np.array(sums)
             n = np.linalg.norm(vec)
             out.append((vec / n).tolist() if n > 0 else vec.tolist())
         return out
@@ -103,11 +116,18 @@ def _call(model: Callable[[list], list], values: list) -> list:
         return [None] if len(values) == 1 else [x for v in values for x in _call(model, [v])]
 
 
+def row_slices(batches: Iterator[pd.Series], rows: int = MODEL_ROWS) -> Iterator[pd.Series]:
+    """The batches in parts of at most ``rows`` rows, so that memory does not follow the size of a batch."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.iloc[first:first + rows]
+
+
 def _embed_udf(factory: Callable[[], object], dim: int | None) -> Callable[[Column], Column]:
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
-        for texts in batches:
+        for texts in row_slices(batches):
             vecs = _call(model.embed, [None if t is None else str(t) for t in texts.tolist()])
             if dim is not None:
                 vecs = [v if v is not None and len(v) == dim else None for v in vecs]
@@ -127,7 +147,7 @@ def _generate_udf(factory: Callable[[], object]) -> Callable[[Column], Column]:
     @F.pandas_udf(T.StringType())
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = factory()
-        for prompts in batches:
+        for prompts in row_slices(batches):
             replies = _call(model.generate, [None if p is None else str(p) for p in prompts.tolist()])
             yield pd.Series(replies, dtype=object)
 
