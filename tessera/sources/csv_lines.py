@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.inference import row_slices
+
 # The 17 catalogue fields, in file order.
 COURSE_FIELDS = ("training_title", "training_provider", "training_object_id", "training_type", "training_active",
                  "training_description", "training_subject", "training_hours", "area_formacion", "subarea_formacion",
@@ -68,15 +70,17 @@ def _parse_one(line: str | None) -> list[str | None]:
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
-def parse_line(lines: pd.Series) -> pd.Series:
+def parse_line(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Parse physical lines (see :func:`_parse_one`)."""
-    return pd.Series([_parse_one(x) for x in lines.tolist()], dtype=object)
+    for lines in row_slices(batches):
+        yield pd.Series([_parse_one(x) for x in lines.tolist()], dtype=object)
 
 
 def validate_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split ``(line_id, file_name, line_no, line)`` rows into accepted
     records and rejects.  Line 1 of each file (the header) is in neither."""
-    body = lines.where(F.col("line_no") != 1).withColumn("_p", parse_line(F.col("line")))
+    # Spark copies a deterministic function into the filter below and would parse every line twice.
+    body = lines.where(F.col("line_no") != 1).withColumn("_p", parse_line.asNondeterministic()(F.col("line")))
     reason = F.get(F.col("_p"), 0)
     accepted = body.where(reason.isNull()).select(
         "file_name", "line_no",
