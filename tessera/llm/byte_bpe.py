@@ -146,12 +146,13 @@ class Encoder(Memory):
         self.whole, self.ranks = whole, ranks
 
     def make(self, stretch: str) -> bytes:
-        ids: list[int] = []
-        for piece in PRE_TOKEN.findall(stretch):
-            data = piece.encode()
-            token = self.whole.get(data)
-            ids += merge_bytes(data, self.ranks) if token is None else [token]
-        return array("i", ids).tobytes()
+        pieces = PRE_TOKEN.findall(stretch)
+        if len(pieces) > 1:
+            # A pre-token is a stretch of its own, so a word is merged once whatever punctuation follows it.
+            return b"".join(map(self.__getitem__, pieces))
+        data = stretch.encode()
+        token = self.whole.get(data)
+        return array("i", merge_bytes(data, self.ranks) if token is None else [token]).tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, STRETCH.findall(text)))

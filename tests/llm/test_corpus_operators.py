@@ -273,3 +273,14 @@ def test_a_sample_of_labels_is_bounded(spark):
     assert toxicity.sample_labels(labels, rows=9000).count() == 5000
     assert 800 < toxicity.sample_labels(labels, rows=1000).count() < 1200
     assert toxicity.sample_labels(labels.where("doc_id < 0")).count() == 0
+
+
+def test_words_are_merged_once_whatever_follows_them(monkeypatch):
+    ranks = byte_bpe.read_ranks(RANKS)
+    encoder = byte_bpe.Encoder(byte_bpe.PerfectHash(ranks), ranks)
+    merged, merge = [], byte_bpe.merge_bytes
+    monkeypatch.setattr(byte_bpe, "merge_bytes", lambda piece, ranks: merged.append(piece) or merge(piece, ranks))
+    text = " zqxwvut, zqxwvut. zqxwvut's zqxwvut"  # a word made up for the test
+    ids = np.frombuffer(encoder.encode(text), "<i4").tolist()
+    assert merged.count(b" zqxwvut") == 1
+    assert ids == [i for piece in byte_bpe.PRE_TOKEN.findall(text) for i in merge(piece.encode(), ranks)]
