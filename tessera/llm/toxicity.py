@@ -171,6 +171,28 @@ def sample_labels(labels: DataFrame, id_col: str = "doc_id", rows: int = TRAININ
     return labels.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
+def fit_weights(x: np.ndarray, y: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Weights of a logistic function of the rows of ``x`` for the labels ``y``, with a pull towards ``prior``."""
+    def loss(w: np.ndarray) -> float:
+        return float(np.logaddexp(0, x @ w).sum() - y @ (x @ w) + 0.25 * ((w - prior) ** 2).sum())
+
+    w = prior.copy()
+    for _ in range(100):
+        p = np.exp(-np.logaddexp(0, -(x @ w)))
+        gradient = x.T @ (p - y) + 0.5 * (w - prior)
+        step = np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + 0.5 * np.eye(len(w)), gradient)
+        # Where the function is flat a whole Newton step leads far beyond the best weights, and never back.
+        size, now = 1.0, loss(w)
+        while size > 1e-9 and loss(w - size * step) > now - 1e-4 * size * (gradient @ step):
+            size /= 2
+        if size <= 1e-9:
+            break
+        w = w - size * step
+        if np.abs(size * step).max() < 1e-10:
+            break
+    return w
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn from labelled texts, all of which are used: see :func:`sample_labels`.
 
@@ -185,13 +207,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Toxi
     if not 0 < y.sum() < len(y):
         return model
     x = np.array(data.column("outcomes").to_pylist())
-    x = np.c_[np.ones(len(x)), x]
-    w = np.r_[model.bias, model.weights]
-    prior = w.copy()
-    for _ in range(30):  # Newton steps, with a pull towards the built-in weights
-        p = 1 / (1 + np.exp(-x @ w))
-        gradient = x.T @ (p - y) + 0.5 * (w - prior)
-        w -= np.linalg.solve((x.T * (p * (1 - p) + 1e-6)) @ x + 0.5 * np.eye(len(w)), gradient)
+    w = fit_weights(np.c_[np.ones(len(x)), x], y, np.r_[model.bias, model.weights])
     model.bias, model.weights = float(w[0]), w[1:]
     return model
 

@@ -284,3 +284,12 @@ def test_words_are_merged_once_whatever_follows_them(monkeypatch):
     ids = np.frombuffer(encoder.encode(text), "<i4").tolist()
     assert merged.count(b" zqxwvut") == 1
     assert ids == [i for piece in byte_bpe.PRE_TOKEN.findall(text) for i in merge(piece.encode(), ranks)]
+
+
+def test_toxicity_weights_settle_where_the_built_in_ones_are_far_off():
+    """Most texts with the outcome are harmless, though its built-in weight makes all of them certain to be toxic."""
+    x = np.c_[np.ones(4000), np.repeat([0.0, 6.0], [2000, 2000])]
+    y = np.r_[np.zeros(2000), np.arange(2000) % 10 == 0].astype(float)
+    w = toxicity.fit_weights(x, y, np.array([-3.0, 3.0]))
+    assert abs(1 / (1 + np.exp(-(w[0] + 6 * w[1]))) - 0.1) < 0.01
+    assert 1 / (1 + np.exp(-w[0])) < 0.01
