@@ -126,3 +126,20 @@ def test_mmr_matches_brute_force(spark):
     for q, g in pdf.groupby("q"):
         want = brute_mmr(g.i.tolist(), g.v.tolist(), g.sim.to_numpy(), 0.3, 10)
         assert got[got.q == q].sort_values("rank").i.tolist() == want
+
+
+def test_mmr_takes_search_results_without_a_shuffle(spark):
+    """Lists of candidates, also of several vector lengths and empty ones, are re-ranked where they are."""
+    rng = np.random.default_rng(4)
+    pools = []
+    for q in range(300):
+        n, length = int(rng.integers(0, 15)), 3 + q % 2
+        sims = np.sort(rng.random(n))[::-1]
+        pools.append((q, [(f"i{j:02d}", rng.normal(size=length).round(3).tolist(), float(s)) for j, s in enumerate(sims)]))
+    lists = spark.createDataFrame(pools, "q int, found array<struct<i:string,v:array<double>,sim:double>>")
+    got = mmr_rerank(lists, "q", "i", "v", None, "sim", 0.4, 6)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    rows = got.toPandas()
+    for q, found in pools:
+        want = brute_mmr([x[0] for x in found], [x[1] for x in found], [x[2] for x in found], 0.4, 6) if found else []
+        assert rows[rows.q == q].sort_values("rank").i.tolist() == want
