@@ -10,6 +10,7 @@ Shards are rows of a Parquet table, which gives atomic commits on any store.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import islice
@@ -25,6 +26,10 @@ from tessera.llm.words import TEXT, slices
 
 #: Tokens after which a shard is closed; a document is never split.
 SHARD_TOKENS = 1 << 20
+# Latin letters without the punctuation that follows them, which always starts a pre-token; else a whole stretch.
+PART = re.compile(rf" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f]+(?![^\W\d_])|{STRETCH.pattern}")
+# New words encoded as one text.
+JOINED = 500
 # Bits between stored counts of ones.
 BLOCK = 512
 SHARD_SCHEMA = ("part int, before long, n_tokens long, width int, zeros array<long>, planes binary, ranks binary, "
@@ -132,19 +137,37 @@ class LibraryEncoder(Memory):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        # Byte-level tokens are spelled with one character for each byte.
+        self.sizes = np.zeros(max(vocabulary.values(), default=-1) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def make(self, stretch: str) -> bytes:
         return array("I", self.tokenizer.encode(stretch, add_special_tokens=False).ids).tobytes()
 
+    def learn(self, words: list[str]) -> None:
+        """Encode words that begin with a space as few long texts, and cut the ids by the bytes they stand for."""
+        groups = [words[i:i + JOINED] for i in range(0, len(words), JOINED)]
+        for group, made in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(made.ids, "<u4")
+            ends, goals = np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in group])
+            cuts = np.searchsorted(ends, goals)
+            if cuts[-1] != len(ids) - 1 or (ends[cuts] != goals).any():
+                # The tokenizer changes texts, so their bytes do not tell the words apart.
+                for word in group:
+                    self.put(word, self.make(word))
+                continue
+            data, first = ids.tobytes(), 0
+            for word, stop in zip(group, (4 * cuts + 4).tolist()):
+                self.put(word, data[first:stop])
+                first = stop
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian 32-bit numbers.  Pre-tokens never cross the borders of stretches."""
-        parts = [STRETCH.findall(x) for x in texts]
-        # The tokenizer is faster on many stretches at once than on each as it is met.
-        new = [s for s in set().union(*parts) if s not in self and s not in self.older and len(s) <= LONGEST_KEPT]
-        for first in range(0, len(new), 20_000):
-            some = new[first:first + 20_000]
-            for stretch, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.put(stretch, array("I", made.ids).tobytes())
+        """Ids as little-endian 32-bit numbers.  Pre-tokens never cross the borders of parts."""
+        parts = [PART.findall(x) for x in texts]
+        # The tokenizer is faster on many words at once than on each as it is met.
+        self.learn([s for s in set().union(*parts) if s not in self and s not in self.older
+                    and s[0] == " " and len(s) <= LONGEST_KEPT and not s.isspace()])
         return [b"".join(map(self.__getitem__, part)) for part in parts]
 
 

@@ -293,3 +293,21 @@ def test_toxicity_weights_settle_where_the_built_in_ones_are_far_off():
     w = toxicity.fit_weights(x, y, np.array([-3.0, 3.0]))
     assert abs(1 / (1 + np.exp(-(w[0] + 6 * w[1]))) - 0.1) < 0.01
     assert 1 / (1 + np.exp(-w[0])) < 0.01
+
+
+def test_library_encoder_learns_a_word_once_and_equals_the_library():
+    """Words are remembered without their punctuation and encoded many at once, also by a tokenizer that changes texts."""
+    from tokenizers import normalizers
+
+    encoder = token_store.LibraryEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode([" lamp, lamp. lamp; lamp"])
+    assert [w for w in encoder if "lamp" in w] == [" lamp"]
+    parts = [*"aZéßx²5٣_'.,! \n\t×÷ЖǅÉ中😀\"", "  ", "'s", "'ll", " the", " lamp", "<|endoftext|>"]
+    chosen = random.Random(3)
+    texts = ["".join(chosen.choices(parts, k=chosen.randrange(40))) for _ in range(3000)]
+    for normalizer in (None, normalizers.Replace("a", "zzz")):
+        if normalizer:
+            encoder.clear()
+            encoder.tokenizer.normalizer = normalizer
+        want = [np.array(x.ids, "<u4").tobytes() for x in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        assert encoder.encode(texts) == want
